@@ -6,7 +6,7 @@ double, which is the number as written for the values landed here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuecraft.config import HIGH_PRECISION_MARKERS
@@ -56,37 +56,53 @@ def price_text(c: Column | str, ticker: Column | str) -> Column:
     return F.when(price_scale(ticker) == 8, fixed_decimals(c, 8)).otherwise(fixed_decimals(c, 2))
 
 
-def plain_number_text(c: Column | str) -> Column:
-    """Shortest decimal text that reads back to the same double, never in exponent form.
+_NUMBER_PARTS = r"^(-?)(\d+)(?:\.(\d*))?(?:E(-?\d+))?$"
 
-    Spark prints a double in its shortest form but switches to ``1.5E9`` style
-    outside [1e-3, 1e7); this rewrites the exponent form by moving the point,
-    then drops trailing zeros and a trailing point. NULL stays NULL.
+
+def with_plain_number_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace double ``columns`` by their shortest decimal text, never in exponent form.
+
+    Spark prints a double in its shortest round-tripping form but switches to
+    ``1.5E9`` style outside [1e-3, 1e7); the point is moved to undo that, then
+    trailing zeros and a trailing point are dropped: 1500000000, 12.5, -0.25.
+    NULL stays NULL. The work is split over a few projections so each piece is
+    computed once per value.
     """
-    c = no_negative_zero(col(c).cast("double"))
-    s = c.cast("string")
-    neg = s.startswith("-")
-    body = F.regexp_replace(s, "^-", "")
-    mant = F.split(body, "E").getItem(0)
-    expo = F.coalesce(F.split(body, "E").getItem(1).cast("int"), F.lit(0))
-    int_part = F.split(mant, r"\.").getItem(0)
-    frac_part = F.coalesce(F.split(mant, r"\.").getItem(1), F.lit(""))
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + expo
-    n = F.length(digits)
-    shifted = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
-    )
-    plain = F.when(F.instr(body, "E") > 0, shifted).otherwise(body)
-    plain = F.when(
-        F.instr(plain, ".") > 0,
-        F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ""),
-    ).otherwise(plain)
-    plain = F.regexp_replace(plain, r"^0+(\d)", "$1")
-    out = F.when(neg & (plain != "0"), F.concat(F.lit("-"), plain)).otherwise(plain)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(out)
+    parts = {}
+    for i, c in enumerate(columns):
+        text = no_negative_zero(F.col(c).cast("double")).cast("string")
+        parts[c] = f"__num{i}"
+        df = df.withColumn(parts[c], F.struct(
+            F.regexp_extract(text, _NUMBER_PARTS, 1).alias("sign"),
+            F.regexp_extract(text, _NUMBER_PARTS, 2).alias("int"),
+            F.regexp_extract(text, _NUMBER_PARTS, 3).alias("frac"),
+            F.coalesce(F.regexp_extract(text, _NUMBER_PARTS, 4).try_cast("int"), F.lit(0)).alias("exp"),
+            text.isNull().alias("null"),
+        ))
+    for c in columns:
+        p = F.col(parts[c])
+        digits = F.concat(p["int"], p["frac"])
+        df = df.withColumn(parts[c], F.struct(
+            p["sign"].alias("sign"), p["null"].alias("null"), digits.alias("digits"),
+            (F.length(p["int"]) + p["exp"]).alias("point")))
+    for c in columns:
+        p = F.col(parts[c])
+        d, point, n = p["digits"], p["point"], F.length(p["digits"])
+        placed = (
+            F.when(point >= n, F.concat(d, F.repeat(F.lit("0"), point - n)))
+            .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), d))
+            .otherwise(F.concat(d.substr(F.lit(1), point), F.lit("."), d.substr(point + 1, n)))
+        )
+        df = df.withColumn(parts[c], F.struct(p["sign"].alias("sign"), p["null"].alias("null"),
+                                              placed.alias("text")))
+    for c in columns:
+        p = F.col(parts[c])
+        t = p["text"]
+        t = F.when(F.instr(t, ".") > 0, F.regexp_replace(t, r"\.?0*$", "")).otherwise(t)
+        t = F.regexp_replace(t, r"^0+(\d)", "$1")
+        signed = F.when((p["sign"] == "-") & (t != "0"), F.concat(F.lit("-"), t)).otherwise(t)
+        df = df.withColumn(c, F.when(p["null"], F.lit(None).cast("string")).otherwise(signed)).drop(parts[c])
+    return df
 
 
 def shorten_amount(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_SETTINGS, Settings
-from valuecraft.functions.numeric import plain_number_text
+from valuecraft.functions.numeric import with_plain_number_text
 from valuecraft.operators import features as feat
 from valuecraft.operators import filings, model as mdl, prices, quote_stats, screens, signals
 from valuecraft.plans.context import Landing
@@ -181,17 +181,14 @@ def prices_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def financials_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Annual financials as export text, written as a CSV folder with headers."""
     L = _ctx(spark, root)
-    f = L.financials
+    numbers = ["revenue", "netcash", "propertyexp", "shares", "cashasset", "investments", "securities"]
+    f = with_plain_number_text(L.financials, numbers)
     cols = []
     for c in filings.FINANCIALS_COLUMNS:
-        if c in ("ticker", "entityname"):
-            cols.append(F.col(c))
-        elif c in ("startdate", "enddate"):
+        if c in ("startdate", "enddate"):
             cols.append(F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit("")).alias(c))
-        elif c in ("cy", "cik"):
-            cols.append(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c))
         else:
-            cols.append(F.coalesce(plain_number_text(c), F.lit("")).alias(c))
+            cols.append(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c))
     text = f.select(*cols)
     path = workspace(spark, root, "export", "financials")
     replace_table(text, path, fmt="csv", header=True, emptyValue="", nullValue="")
@@ -339,7 +336,8 @@ def snapshot_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot feature rows of the directory tickers with an even rank, without the label."""
     L = _ctx(spark, root)
     wanted = L.directory.filter(F.col("rank") % 2 == 0).select("ticker")
-    return screens.snapshot_lookup(L.features, wanted)
+    return screens.snapshot_lookup(L.features, wanted).select(
+        *[c for c in feat.FEATURE_COLUMNS if c != feat.LABEL])
 
 
 def screen_history(spark: SparkSession, root: str) -> DataFrame:
