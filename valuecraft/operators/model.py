@@ -1,15 +1,23 @@
 """Regression model of next January's share price from the feature table.
 
 Inputs are the 18 feature columns other than the label, ``date`` (as its year)
-and ``ticker`` (indexed, unseen tickers kept) included. NULL inputs become 0
-with a missing-value flag, so any row can be scored.
+and ``ticker`` (one-hot, unseen tickers kept) included. Amounts span many
+orders of magnitude, so every numeric input enters as sign(x) * ln(1 + |x|);
+NULL inputs become 0 with a missing-value flag, so any row can be scored.
 
 The regressor learns the one-year return r = label / price - 1 and predicts
 price x (1 + r). Each row is weighted by price^2, which makes the weighted
 squared error of r equal the squared error of the price, so the fit minimises
-price RMSE. Rows without a positive current price fall back to the training
-mean label. Candidates (linear and gradient-boosted trees) are compared on the
-last training year and the better one is refitted on all training rows.
+price RMSE. Predicted returns are held inside the 1st..99th percentile of the
+training returns, so one extreme row cannot produce a runaway forecast. Rows
+without a positive current price fall back to the training mean label.
+
+Candidates (ridge strengths, optionally gradient-boosted trees) are compared
+by walk-forward validation: for each of the last few training dates, fit on
+the earlier dates and score that date. Share prices are noisy, so the choice
+follows the one-standard-error rule: the simplest candidate whose mean fold
+error is within one standard error of the best one wins, and is refitted on
+all training rows.
 
 Everything, including the return-to-price step, is a stage of one Spark ML
 ``PipelineModel``, so it saves, loads and scores as a unit.
@@ -34,13 +42,17 @@ NUMERIC_INPUTS = [
     "intrinsic_val", "mrkt_cap", "mrkt_intrinsic_ratio", "stockprice_last_yr",
     "stockprice_current", "stock_cagr", "high_last_yr", "low_last_yr", "volume_last_yr",
 ]
-RETURN_BOUNDS = (-0.95, 5.0)
+# share of the training returns cut off at each end when bounding predictions
+RETURN_TAIL = 0.01
+RIDGE_STRENGTHS = (1.0, 10.0, 100.0, 1000.0)
+VALIDATION_DATES = 4
 
 
 def _prep_sql() -> str:
     cols = []
     for c in NUMERIC_INPUTS:
-        cols.append(f"coalesce(cast({c} AS DOUBLE), 0D) AS f_{c}")
+        x = f"cast({c} AS DOUBLE)"
+        cols.append(f"coalesce(signum({x}) * ln(1D + abs({x})), 0D) AS f_{c}")
         cols.append(f"CAST({c} IS NULL AS DOUBLE) AS m_{c}")
     return (
         "SELECT *, " + ", ".join(cols) + ", "
@@ -50,16 +62,17 @@ def _prep_sql() -> str:
     )
 
 
-def _post_sql(fallback: float) -> str:
-    lo, hi = RETURN_BOUNDS
+def _post_sql(fallback: float, bounds: tuple[float, float]) -> str:
+    lo, hi = bounds
     return (
         "SELECT *, CASE WHEN stockprice_current > 0 THEN stockprice_current * "
-        f"(1 + least(greatest(prediction, {lo}D), {hi}D)) ELSE {fallback!r}D END AS {PREDICTION} "
+        f"(1 + least(greatest(prediction, {lo!r}D), {hi!r}D)) ELSE {fallback!r}D END AS {PREDICTION} "
         "FROM __THIS__"
     )
 
 
-def _stages(kind: str, fallback: float, seed: int):
+def _stages(candidate: tuple[str, float], fallback: float, bounds: tuple[float, float], seed: int):
+    kind, strength = candidate
     prep = SQLTransformer(statement=_prep_sql())
     idx = StringIndexer(inputCol="f_ticker", outputCol="ticker_idx", handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=["ticker_idx"], outputCols=["ticker_vec"], handleInvalid="keep")
@@ -70,24 +83,36 @@ def _stages(kind: str, fallback: float, seed: int):
                            maxDepth=3, maxIter=25, stepSize=0.1, seed=seed)
     elif kind == "linear":
         reg = LinearRegression(featuresCol="features", labelCol="target_return", weightCol="row_weight",
-                               regParam=0.1, elasticNetParam=0.0, standardization=True)
+                               regParam=strength, elasticNetParam=0.0, standardization=True)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    post = SQLTransformer(statement=_post_sql(fallback))
+    post = SQLTransformer(statement=_post_sql(fallback, bounds))
     return [prep, idx, ohe, vec, reg, post]
 
 
-def _fit(train: DataFrame, kind: str, seed: int) -> PipelineModel:
-    stats = train.agg(F.avg(LABEL).alias("m")).first()
-    fallback = float(stats["m"]) if stats and stats["m"] is not None else 0.0
-    lo, hi = RETURN_BOUNDS
+def _fit(train: DataFrame, candidate: tuple[str, float], seed: int) -> PipelineModel:
     price = F.col("stockprice_current")
+    ret = F.col(LABEL) / price - 1
+    stats = train.agg(
+        F.avg(LABEL).alias("m"),
+        F.percentile_approx(F.when(price > 0, ret), [RETURN_TAIL, 1 - RETURN_TAIL], 10000).alias("q"),
+    ).first()
+    fallback = float(stats["m"]) if stats["m"] is not None else 0.0
+    q = stats["q"]
+    bounds = (float(q[0]), float(q[1])) if q and q[0] is not None else (0.0, 0.0)
     trainable = train.filter((price > 0) & F.col(LABEL).isNotNull()).select(
         "*",
-        F.least(F.greatest(F.col(LABEL) / price - 1, F.lit(lo)), F.lit(hi)).alias("target_return"),
+        F.least(F.greatest(ret, F.lit(bounds[0])), F.lit(bounds[1])).alias("target_return"),
         (price * price).alias("row_weight"),
     )
-    return Pipeline(stages=_stages(kind, fallback, seed)).fit(trainable)
+    return Pipeline(stages=_stages(candidate, fallback, bounds, seed)).fit(trainable)
+
+
+def _squared_error(scored: DataFrame):
+    err = F.col(PREDICTION) - F.col(LABEL)
+    row = scored.filter(F.col(LABEL).isNotNull()).agg(
+        F.sum(err * err).alias("sse"), F.count(F.lit(1)).alias("n")).first()
+    return (row["sse"] or 0.0), row["n"]
 
 
 def price_rmse(scored: DataFrame, prediction: str = PREDICTION) -> DataFrame:
@@ -102,24 +127,62 @@ def price_rmse(scored: DataFrame, prediction: str = PREDICTION) -> DataFrame:
     )
 
 
+def candidates(kinds: tuple[str, ...], strengths: tuple[float, ...]) -> list[tuple[str, float]]:
+    """Candidates from the simplest (strongest ridge) to the most flexible."""
+    out = []
+    for kind in kinds:
+        if kind == "linear":
+            out.extend(("linear", s) for s in sorted(strengths, reverse=True))
+        else:
+            out.append((kind, 0.0))
+    return out
+
+
 def train_price_model(train: DataFrame, settings: Settings = DEFAULT_SETTINGS, seed: int = 7,
-                      kinds: tuple[str, ...] = ("linear", "gbt")) -> PipelineModel:
-    """Fit the price model on labelled training rows, choosing the candidate kind
-    by price RMSE on the last training date."""
+                      kinds: tuple[str, ...] = ("linear",),
+                      strengths: tuple[float, ...] = RIDGE_STRENGTHS,
+                      validation_dates: int = VALIDATION_DATES) -> PipelineModel:
+    """Fit the price model on labelled training rows, choosing the candidate by
+    walk-forward validation on the last training dates (one-standard-error rule).
+
+    The dates collected to the driver are the distinct feature dates (one per
+    year), not rows.
+    """
     labelled = train.filter(F.col(LABEL).isNotNull())
-    if len(kinds) == 1:
-        return _fit(labelled, kinds[0], seed)
-    last = labelled.agg(F.max("date")).first()[0]
-    fit_part = labelled.filter(F.col("date") < F.lit(last))
-    check_part = labelled.filter(F.col("date") == F.lit(last))
-    best_kind, best = kinds[0], math.inf
-    if fit_part.limit(1).count() and check_part.limit(1).count():
-        for kind in kinds:
-            m = _fit(fit_part, kind, seed)
-            r = price_rmse(m.transform(check_part)).first()["rmse"]
-            if r is not None and r < best:
-                best_kind, best = kind, r
-    return _fit(labelled, best_kind, seed)
+    options = candidates(kinds, strengths)
+    if len(options) == 1:
+        return _fit(labelled, options[0], seed)
+    dates = sorted(r[0] for r in labelled.select("date").distinct().collect())
+    checks = [d for d in dates[-validation_dates:] if d > dates[0]] if dates else []
+    if not checks:
+        return _fit(labelled, options[0], seed)
+    scores = []
+    for option in options:
+        fold_mse = []
+        for day in checks:
+            m = _fit(labelled.filter(F.col("date") < F.lit(day)), option, seed)
+            s, c = _squared_error(m.transform(labelled.filter(F.col("date") == F.lit(day))))
+            if c:
+                fold_mse.append(s / c)
+        scores.append(_mean_and_se(fold_mse))
+    return _fit(labelled, options[_one_se_choice(scores)], seed)
+
+
+def _mean_and_se(values: list[float]) -> tuple[float, float]:
+    if not values:
+        return math.inf, 0.0
+    mean = sum(values) / len(values)
+    if len(values) < 2:
+        return mean, 0.0
+    var = sum((v - mean) ** 2 for v in values) / (len(values) - 1)
+    return mean, math.sqrt(var / len(values))
+
+
+def _one_se_choice(scores: list[tuple[float, float]]) -> int:
+    """Index of the first (simplest) candidate within one standard error of the best."""
+    best = min(range(len(scores)), key=lambda i: scores[i][0])
+    limit = scores[best][0] + scores[best][1]
+    return next(i for i, (mean, _) in enumerate(scores) if mean <= limit)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

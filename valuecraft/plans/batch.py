@@ -310,7 +310,8 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
         target = features.filter(F.col("date") == day)
         if not past.limit(1).count():
             continue
-        model = mdl.train_price_model(past, kinds=("linear",))
+        # one fixed ridge strength per year keeps the backtest to one fit per year
+        model = mdl.train_price_model(past, strengths=(10.0,))
         parts.append(mdl.predict(model, target).select(
             "ticker", "date", mdl.LABEL, F.col(mdl.PREDICTION).alias("predicted")))
     if not parts:
