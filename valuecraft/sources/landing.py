@@ -58,7 +58,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Landing times are UTC instants and every calendar field (year, trading
+    date, month) is taken in UTC, so jobs pin the session time zone."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    pin_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -82,6 +89,7 @@ def live_quotes_stream(spark: SparkSession, folder: str, pattern: str = "live_qu
                        files_per_batch: int | None = None) -> DataFrame:
     """The quote feed as a stream: every Parquet file in ``folder`` matching
     ``pattern`` is one arrival, read in file order."""
+    pin_utc(spark)
     reader = (spark.readStream.schema(LIVE_QUOTES_SCHEMA)
               .option("pathGlobFilter", pattern))
     if files_per_batch:

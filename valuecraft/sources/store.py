@@ -12,12 +12,17 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
+    """The cluster's shared checkpoint folder, read from the session.
+
+    Only a local-mode session without one (a laptop or a test) gets a fresh
+    folder of its own; on a cluster the setting is required.
+    """
     root = None
     try:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -28,6 +33,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="valuecraft-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
