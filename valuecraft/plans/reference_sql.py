@@ -325,9 +325,9 @@ def _screen(features_filter: str) -> str:
 
 _IN_SCREEN = f"coalesce(mrkt_intrinsic_ratio BETWEEN {S.screen_low} AND {S.margin}, FALSE)"
 
-ORACLES: dict[str, str] = {
-    "ingest_fact_frames": _with(FRAME_COPIES, "SELECT * FROM facts"),
-    "unreadable_frames": _with(r"""
+INGEST_FACT_FRAMES_SQL = _with(FRAME_COPIES, "SELECT * FROM facts")
+
+UNREADABLE_FRAMES_SQL = _with(r"""
 copies AS (SELECT DISTINCT path, fetched_at, body FROM frame_files),
 classified AS (
   SELECT path, fetched_at,
@@ -340,97 +340,132 @@ classified AS (
 )""", """SELECT c.path, c.fetched_at, c.reason,
        EXISTS (SELECT 1 FROM classified r WHERE r.path = c.path AND r.reason IS NULL) AS recovered,
        NOT EXISTS (SELECT 1 FROM classified l WHERE l.path = c.path AND l.fetched_at > c.fetched_at) AS latest
-FROM classified c WHERE c.reason IS NOT NULL"""),
-    "select_concept_facts": _with(SELECTED, "SELECT tag, uom, ccp, cy, quarter, path, page, pos, cik, start_date, end_date, val FROM selected"),
-    "lookup_first_fact": _with(SELECTED, """
+FROM classified c WHERE c.reason IS NOT NULL""")
+
+SELECT_CONCEPT_FACTS_SQL = _with(SELECTED, "SELECT tag, uom, ccp, cy, quarter, path, page, pos, cik, start_date, end_date, val FROM selected")
+
+LOOKUP_FIRST_FACT_SQL = _with(SELECTED, """
 SELECT d.rank, d.ticker, d.cik, fr.tag, fr.ccp, coalesce(ff.val, 0) AS val
 FROM ticker_directory d CROSS JOIN (SELECT DISTINCT tag, ccp FROM selected) fr
-LEFT JOIN first_facts ff ON ff.cik = d.cik AND ff.tag = fr.tag AND ff.ccp = fr.ccp"""),
-    "latest_positive_quarter": _with(SELECTED + f""",
+LEFT JOIN first_facts ff ON ff.cik = d.cik AND ff.tag = fr.tag AND ff.ccp = fr.ccp""")
+
+LATEST_POSITIVE_QUARTER_SQL = _with(SELECTED + f""",
 quarterly AS (SELECT tag FROM catalogue WHERE kind = 'quarterly')""", """
 SELECT d.rank, d.ticker, d.cik, q.tag, y.cy, coalesce(r.v, 0) AS val
 FROM ticker_directory d CROSS JOIN quarterly q CROSS JOIN years y
-LEFT JOIN quarter_reduced r ON r.cik = d.cik AND r.tag = q.tag AND r.cy = y.cy"""),
-    "fiscal_period_dates": _with(SELECTED, f"""
+LEFT JOIN quarter_reduced r ON r.cik = d.cik AND r.tag = q.tag AND r.cy = y.cy""")
+
+FISCAL_PERIOD_DATES_SQL = _with(SELECTED, f"""
 SELECT d.rank, d.ticker, y.cy, f.start_date AS startdate, f.end_date AS enddate
 FROM ticker_directory d CROSS JOIN years y
-LEFT JOIN first_facts f ON f.cik = d.cik AND f.cy = y.cy AND f.tag = '{FISCAL_DATE_TAG}' AND f.quarter IS NULL"""),
-    "reconcile_concepts": _with(FINANCIALS, "SELECT rank, ticker, cik, cy, revenue, netcash, propertyexp, shares, cashasset, investments, securities FROM reconciled"),
-    "annual_financials": _with(FINANCIALS, "SELECT * FROM financials"),
-    "top_n_universe": f"SELECT rank, cik, ticker, title FROM ticker_directory WHERE rank < {S.universe_size}",
-    "distinct_tickers": _with(FINANCIALS, "SELECT ticker, count(DISTINCT cy) AS years, min(cy) AS first_cy, max(cy) AS last_cy FROM financials GROUP BY ticker"),
-    "ingest_quote_files": _with(BARS, "SELECT * FROM bars"),
-    "universe_prices": _with(PRICES, "SELECT * FROM universe_prices"),
-    "price_date_range": _with(PRICES, "SELECT * FROM universe_prices WHERE datetime >= TIMESTAMP '2015-01-01' AND datetime < TIMESTAMP '2023-06-01'"),
-    "latest_close_asof": _with(LATEST_CLOSE, "SELECT * FROM latest_close"),
-    "cash_flow_assets": _with(FEATURES, "SELECT * FROM cfa"),
-    "january_open": _with(FEATURES, "SELECT * FROM jan"),
-    "fundamental_growth": _with(FEATURES, "SELECT * FROM fg"),
-    "price_growth": _with(FEATURES, "SELECT * FROM pg"),
-    "prior_year_stats": _with(FEATURES, "SELECT * FROM stats"),
-    "dcf_valuation": _with(FEATURES, f"""SELECT ticker, yr, raw_value, {clamp_sql("raw_value")} AS intrinsic_val, mrkt_cap,
-       CASE WHEN raw_value > 0 THEN least(round(mrkt_cap / raw_value, 4), 10) ELSE 0 END AS mrkt_intrinsic_ratio FROM valued"""),
-    "feature_table": _with(FEATURES, "SELECT * FROM features"),
-    "build_warehouse": _with(FEATURES, "SELECT * FROM features"),
-    "train_split": _with(FEATURES, f"SELECT * FROM features WHERE date <= DATE '{S.train_through}'"),
-    "holdout_split": _with(FEATURES, f"SELECT * FROM features WHERE date = DATE '{S.holdout_date}'"),
-    "ranked_tickers": _with(FEATURES, _screen("")),
-    "undervalued_screen": _with(FEATURES, _screen(f"AND mrkt_intrinsic_ratio BETWEEN {S.screen_low} AND {S.margin}")),
-    "screen_history": _with(FEATURES, f"""
+LEFT JOIN first_facts f ON f.cik = d.cik AND f.cy = y.cy AND f.tag = '{FISCAL_DATE_TAG}' AND f.quarter IS NULL""")
+
+RECONCILE_CONCEPTS_SQL = _with(FINANCIALS, "SELECT rank, ticker, cik, cy, revenue, netcash, propertyexp, shares, cashasset, investments, securities FROM reconciled")
+
+ANNUAL_FINANCIALS_SQL = _with(FINANCIALS, "SELECT * FROM financials")
+
+TOP_N_UNIVERSE_SQL = f"SELECT rank, cik, ticker, title FROM ticker_directory WHERE rank < {S.universe_size}"
+
+DISTINCT_TICKERS_SQL = _with(FINANCIALS, "SELECT ticker, count(DISTINCT cy) AS years, min(cy) AS first_cy, max(cy) AS last_cy FROM financials GROUP BY ticker")
+
+INGEST_QUOTE_FILES_SQL = _with(BARS, "SELECT * FROM bars")
+
+UNIVERSE_PRICES_SQL = _with(PRICES, "SELECT * FROM universe_prices")
+
+PRICE_DATE_RANGE_SQL = _with(PRICES, "SELECT * FROM universe_prices WHERE datetime >= TIMESTAMP '2015-01-01' AND datetime < TIMESTAMP '2023-06-01'")
+
+LATEST_CLOSE_ASOF_SQL = _with(LATEST_CLOSE, "SELECT * FROM latest_close")
+
+CASH_FLOW_ASSETS_SQL = _with(FEATURES, "SELECT * FROM cfa")
+
+JANUARY_OPEN_SQL = _with(FEATURES, "SELECT * FROM jan")
+
+FUNDAMENTAL_GROWTH_SQL = _with(FEATURES, "SELECT * FROM fg")
+
+PRICE_GROWTH_SQL = _with(FEATURES, "SELECT * FROM pg")
+
+PRIOR_YEAR_STATS_SQL = _with(FEATURES, "SELECT * FROM stats")
+
+DCF_VALUATION_SQL = _with(FEATURES, f"""SELECT ticker, yr, raw_value, {clamp_sql("raw_value")} AS intrinsic_val, mrkt_cap,
+       CASE WHEN raw_value > 0 THEN least(round(mrkt_cap / raw_value, 4), 10) ELSE 0 END AS mrkt_intrinsic_ratio FROM valued""")
+
+FEATURE_TABLE_SQL = _with(FEATURES, "SELECT * FROM features")
+
+BUILD_WAREHOUSE_SQL = _with(FEATURES, "SELECT * FROM features")
+
+TRAIN_SPLIT_SQL = _with(FEATURES, f"SELECT * FROM features WHERE date <= DATE '{S.train_through}'")
+
+HOLDOUT_SPLIT_SQL = _with(FEATURES, f"SELECT * FROM features WHERE date = DATE '{S.holdout_date}'")
+
+RANKED_TICKERS_SQL = _with(FEATURES, _screen(""))
+
+UNDERVALUED_SCREEN_SQL = _with(FEATURES, _screen(f"AND mrkt_intrinsic_ratio BETWEEN {S.screen_low} AND {S.margin}"))
+
+SCREEN_HISTORY_SQL = _with(FEATURES, f"""
 SELECT date, ticker, mrkt_cap, mrkt_intrinsic_ratio,
        row_number() OVER (PARTITION BY date ORDER BY mrkt_cap DESC NULLS LAST, ticker) AS position
 FROM (SELECT DISTINCT ON (date, ticker, mrkt_cap) date, ticker, mrkt_cap, mrkt_intrinsic_ratio FROM features
-      WHERE mrkt_intrinsic_ratio BETWEEN {S.screen_low} AND {S.margin})"""),
-    "ranking_history": _with(FEATURES, """
+      WHERE mrkt_intrinsic_ratio BETWEEN {S.screen_low} AND {S.margin})""")
+
+RANKING_HISTORY_SQL = _with(FEATURES, """
 SELECT date, ticker, mrkt_cap,
        row_number() OVER (PARTITION BY date ORDER BY mrkt_cap DESC NULLS LAST, ticker) AS position,
        CASE WHEN mrkt_cap IS NULL OR sum(mrkt_cap) OVER (PARTITION BY date) = 0 THEN NULL
             ELSE mrkt_cap / CAST(sum(mrkt_cap) OVER (PARTITION BY date) AS DOUBLE) END AS cap_share
-FROM features"""),
-    "forward_returns": _with(FEATURES, f"""
+FROM features""")
+
+FORWARD_RETURNS_SQL = _with(FEATURES, f"""
 SELECT date, ticker, stockprice_current, stockprice_future_1yr,
        stockprice_future_1yr / stockprice_current - 1 AS forward_return, {_IN_SCREEN} AS in_screen
-FROM features WHERE stockprice_future_1yr IS NOT NULL AND stockprice_current > 0"""),
-    "screen_backtest": _with(FEATURES + f""",
+FROM features WHERE stockprice_future_1yr IS NOT NULL AND stockprice_current > 0""")
+
+SCREEN_BACKTEST_SQL = _with(FEATURES + f""",
 fr AS (SELECT date, stockprice_future_1yr / stockprice_current - 1 AS r, {_IN_SCREEN} AS s
        FROM features WHERE stockprice_future_1yr IS NOT NULL AND stockprice_current > 0)""", """
 SELECT date, count(*) AS n_all, avg(r) AS mean_all, count(*) FILTER (WHERE s) AS n_screen,
        avg(r) FILTER (WHERE s) AS mean_screen, avg(r) FILTER (WHERE s) - avg(r) AS excess
-FROM fr GROUP BY date"""),
-    "ratio_percentile_rank": _with(FEATURES, """
+FROM fr GROUP BY date""")
+
+RATIO_PERCENTILE_RANK_SQL = _with(FEATURES, """
 SELECT date, ticker, mrkt_intrinsic_ratio,
        CASE WHEN count(*) OVER (PARTITION BY date) = 1 THEN 0.0
             ELSE (rank() OVER (PARTITION BY date ORDER BY mrkt_intrinsic_ratio) - 1)
                  / CAST(count(*) OVER (PARTITION BY date) - 1 AS DOUBLE) END AS pct
-FROM features WHERE mrkt_intrinsic_ratio IS NOT NULL"""),
-    "dcf_sensitivity_grid": _with(FEATURES, f"""
+FROM features WHERE mrkt_intrinsic_ratio IS NOT NULL""")
+
+DCF_SENSITIVITY_GRID_SQL = _with(FEATURES, f"""
 SELECT ticker, r AS discount_rate, s AS growth_shift,
        {clamp_sql("round(" + dcf_sql("fcf", "fcf_cagr + s", "assets", "r") + ")")} AS value
 FROM features
 CROSS JOIN (SELECT * FROM (VALUES {", ".join(str(r) for r in S.grid_rates).join(["(", ")"]).replace(", ", "), (")}) t(r))
 CROSS JOIN (SELECT * FROM (VALUES {", ".join(str(s) for s in S.grid_shifts).join(["(", ")"]).replace(", ", "), (")}) u(s))
-WHERE date = DATE '{S.snapshot_date}' AND fcf_cagr IS NOT NULL"""),
-    "snapshot_lookup": _with(FEATURES, f"""
+WHERE date = DATE '{S.snapshot_date}' AND fcf_cagr IS NOT NULL""")
+
+SNAPSHOT_LOOKUP_SQL = _with(FEATURES, f"""
 SELECT date, ticker, revenue, fcf, assets, cagr_yrs, revenue_cagr, fcf_cagr, assets_cagr, intrinsic_val,
        mrkt_cap, mrkt_intrinsic_ratio, stockprice_last_yr, stockprice_current, stock_cagr, high_last_yr,
        low_last_yr, volume_last_yr
 FROM features WHERE date = DATE '{S.snapshot_date}'
-  AND ticker IN (SELECT ticker FROM ticker_directory WHERE rank % 2 = 0)"""),
-    "reprice_snapshot": _with(SNAPSHOT, "SELECT * FROM repriced"),
-    "buy_signal": _with(SNAPSHOT, f"""
+  AND ticker IN (SELECT ticker FROM ticker_directory WHERE rank % 2 = 0)""")
+
+REPRICE_SNAPSHOT_SQL = _with(SNAPSHOT, "SELECT * FROM repriced")
+
+BUY_SIGNAL_SQL = _with(SNAPSHOT, f"""
 SELECT ticker, price * (1 + stock_cagr) AS forecast,
        CASE WHEN mrkt_cap IS NOT NULL AND {S.margin} * CAST(intrinsic_val AS DOUBLE) > mrkt_cap
                  AND price * (1 + stock_cagr) > price THEN 'Buy!' ELSE 'Don''t Buy' END AS recommendation
-FROM repriced"""),
-    "universe_coverage": _with(FEATURES, f"""
+FROM repriced""")
+
+UNIVERSE_COVERAGE_SQL = _with(FEATURES, f"""
 SELECT y.cy, count(DISTINCT d.ticker) AS directory_tickers,
        count(DISTINCT d.ticker) FILTER (WHERE EXISTS (SELECT 1 FROM selected s WHERE s.cik = d.cik AND s.cy = y.cy)) AS reporting,
        count(DISTINCT d.ticker) FILTER (WHERE EXISTS (SELECT 1 FROM financials f WHERE f.ticker = d.ticker AND f.cy = y.cy)) AS complete,
        count(DISTINCT d.ticker) FILTER (WHERE EXISTS (SELECT 1 FROM features x WHERE x.ticker = d.ticker AND x.date = make_date(CAST(y.cy + 1 AS INTEGER), 1, 1))) AS featured,
        round(count(DISTINCT d.ticker) FILTER (WHERE EXISTS (SELECT 1 FROM financials f WHERE f.ticker = d.ticker AND f.cy = y.cy))
              / CAST(count(DISTINCT d.ticker) AS DOUBLE), 4) AS coverage
-FROM ticker_directory d CROSS JOIN years y GROUP BY y.cy"""),
-    "resample_bars": _with(BARS, """
+FROM ticker_directory d CROSS JOIN years y GROUP BY y.cy""")
+
+RESAMPLE_BARS_SQL = _with(BARS, """
 SELECT ticker, interval, datetime, first(open ORDER BY d) AS open, max(high) AS high, min(low) AS low,
        last(close ORDER BY d) AS close, sum(volume) AS volume
 FROM (SELECT ticker, '1wk' AS interval, CAST(date_trunc('week', datetime) AS TIMESTAMP) AS datetime, datetime AS d, open, high, low, close, volume
@@ -438,15 +473,17 @@ FROM (SELECT ticker, '1wk' AS interval, CAST(date_trunc('week', datetime) AS TIM
       UNION ALL
       SELECT ticker, '1mo', CAST(date_trunc('month', datetime) AS TIMESTAMP), datetime, open, high, low, close, volume
       FROM bars WHERE interval = '1d')
-GROUP BY ticker, interval, datetime"""),
-    "missing_monthly_bars": _with(BARS + """,
+GROUP BY ticker, interval, datetime""")
+
+MISSING_MONTHLY_BARS_SQL = _with(BARS + """,
 firsts AS (SELECT DISTINCT ticker, CAST(datetime AS DATE) AS month FROM bars WHERE interval = '1mo' AND day(datetime) = 1),
 spans AS (SELECT ticker, min(month) AS lo, max(month) AS hi FROM firsts GROUP BY ticker)""", """
 SELECT s.ticker, CAST(m.month AS DATE) AS month
 FROM spans s, LATERAL (SELECT unnest(generate_series(s.lo, s.hi, INTERVAL 1 MONTH)) AS month) m
 WHERE m.month > s.lo AND m.month < s.hi
-  AND NOT EXISTS (SELECT 1 FROM firsts f WHERE f.ticker = s.ticker AND f.month = CAST(m.month AS DATE))"""),
-    "quote_file_audit": _with(r"""
+  AND NOT EXISTS (SELECT 1 FROM firsts f WHERE f.ticker = s.ticker AND f.month = CAST(m.month AS DATE))""")
+
+QUOTE_FILE_AUDIT_SQL = _with(r"""
 lines AS (SELECT DISTINCT path, line, date, open, high, low, close, adj_close, volume FROM quote_files WHERE line > 0),
 p AS (
   SELECT path, regexp_extract(path, '^quotes/([^/]+)/([^/]+)\.csv$', 2) AS ticker,
@@ -460,8 +497,9 @@ SELECT path, any_value(ticker) AS ticker, any_value(interval) AS interval, count
        count(*) FILTER (WHERE day IS NULL) AS bad_dates,
        count(*) FILTER (WHERE day IS NOT NULL AND empty) AS empty_bars,
        sum(bad) AS bad_numbers, min(day) AS first_date, max(day) AS last_date
-FROM p GROUP BY path"""),
-    "restated_facts": _with(r"""
+FROM p GROUP BY path""")
+
+RESTATED_FACTS_SQL = _with(r"""
 copies AS (
   SELECT DISTINCT path, fetched_at, body FROM frame_files
   WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
@@ -481,22 +519,73 @@ SELECT coalesce(o.path, n.path) AS path, coalesce(o.cik, n.cik) AS cik, o.val AS
        s.old_at AS old_fetched_at, s.new_at AS new_fetched_at
 FROM o FULL JOIN n ON o.path = n.path AND o.cik IS NOT DISTINCT FROM n.cik
 JOIN span s ON s.path = coalesce(o.path, n.path)
-WHERE o.path IS NULL OR n.path IS NULL OR o.val IS DISTINCT FROM n.val"""),
-    "late_quote_report": _with(LIVE, """
+WHERE o.path IS NULL OR n.path IS NULL OR o.val IS DISTINCT FROM n.val""")
+
+LATE_QUOTE_REPORT_SQL = _with(LIVE, """
 SELECT symbol, CAST(timezone('America/New_York', quote_time) AS DATE) AS date, count(*) AS quotes,
        count(*) FILTER (WHERE epoch(received_at) - epoch(quote_time) > 60) AS late,
        count(*) FILTER (WHERE epoch(received_at) - epoch(quote_time) > 86400) AS very_late,
        max(epoch(received_at) - epoch(quote_time)) AS max_lag_seconds
-FROM quotes_once GROUP BY 1, 2"""),
-    "dedup_live_quotes": _with(LIVE, "SELECT * FROM quotes_once"),
-    "stream_latest_quotes": _with(LIVE, """
+FROM quotes_once GROUP BY 1, 2""")
+
+DEDUP_LIVE_QUOTES_SQL = _with(LIVE, "SELECT * FROM quotes_once")
+
+STREAM_LATEST_QUOTES_SQL = _with(LIVE, """
 SELECT symbol, arg_max(quote_time, (quote_time, quote_id)) AS quote_time, arg_max(price, (quote_time, quote_id)) AS price,
        arg_max(quote_id, (quote_time, quote_id)) AS quote_id, count(*) AS quotes
-FROM valid GROUP BY symbol"""),
-    "stream_daily_bars": _with(LIVE, """
+FROM valid GROUP BY symbol""")
+
+STREAM_DAILY_BARS_SQL = _with(LIVE, """
 SELECT symbol, CAST(timezone('America/New_York', quote_time) AS DATE) AS date,
        arg_min(price, (quote_time, quote_id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (quote_time, quote_id)) AS close, CAST(sum(coalesce(size, 0)) AS BIGINT) AS volume,
        count(*) AS trades
-FROM valid GROUP BY 1, 2"""),
+FROM valid GROUP BY 1, 2""")
+
+# every reference query by the name of the job it checks
+ORACLES: dict[str, str] = {
+    "ingest_fact_frames": INGEST_FACT_FRAMES_SQL,
+    "unreadable_frames": UNREADABLE_FRAMES_SQL,
+    "select_concept_facts": SELECT_CONCEPT_FACTS_SQL,
+    "lookup_first_fact": LOOKUP_FIRST_FACT_SQL,
+    "latest_positive_quarter": LATEST_POSITIVE_QUARTER_SQL,
+    "fiscal_period_dates": FISCAL_PERIOD_DATES_SQL,
+    "reconcile_concepts": RECONCILE_CONCEPTS_SQL,
+    "annual_financials": ANNUAL_FINANCIALS_SQL,
+    "top_n_universe": TOP_N_UNIVERSE_SQL,
+    "distinct_tickers": DISTINCT_TICKERS_SQL,
+    "ingest_quote_files": INGEST_QUOTE_FILES_SQL,
+    "universe_prices": UNIVERSE_PRICES_SQL,
+    "price_date_range": PRICE_DATE_RANGE_SQL,
+    "latest_close_asof": LATEST_CLOSE_ASOF_SQL,
+    "cash_flow_assets": CASH_FLOW_ASSETS_SQL,
+    "january_open": JANUARY_OPEN_SQL,
+    "fundamental_growth": FUNDAMENTAL_GROWTH_SQL,
+    "price_growth": PRICE_GROWTH_SQL,
+    "prior_year_stats": PRIOR_YEAR_STATS_SQL,
+    "dcf_valuation": DCF_VALUATION_SQL,
+    "feature_table": FEATURE_TABLE_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "train_split": TRAIN_SPLIT_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "ranked_tickers": RANKED_TICKERS_SQL,
+    "undervalued_screen": UNDERVALUED_SCREEN_SQL,
+    "screen_history": SCREEN_HISTORY_SQL,
+    "ranking_history": RANKING_HISTORY_SQL,
+    "forward_returns": FORWARD_RETURNS_SQL,
+    "screen_backtest": SCREEN_BACKTEST_SQL,
+    "ratio_percentile_rank": RATIO_PERCENTILE_RANK_SQL,
+    "dcf_sensitivity_grid": DCF_SENSITIVITY_GRID_SQL,
+    "snapshot_lookup": SNAPSHOT_LOOKUP_SQL,
+    "reprice_snapshot": REPRICE_SNAPSHOT_SQL,
+    "buy_signal": BUY_SIGNAL_SQL,
+    "universe_coverage": UNIVERSE_COVERAGE_SQL,
+    "resample_bars": RESAMPLE_BARS_SQL,
+    "missing_monthly_bars": MISSING_MONTHLY_BARS_SQL,
+    "quote_file_audit": QUOTE_FILE_AUDIT_SQL,
+    "restated_facts": RESTATED_FACTS_SQL,
+    "late_quote_report": LATE_QUOTE_REPORT_SQL,
+    "dedup_live_quotes": DEDUP_LIVE_QUOTES_SQL,
+    "stream_latest_quotes": STREAM_LATEST_QUOTES_SQL,
+    "stream_daily_bars": STREAM_DAILY_BARS_SQL,
 }
