@@ -77,3 +77,23 @@ def test_implied_rate_job(spark, tiny):
         if r["implied_rate"] is None:
             continue
         assert bracketed(lambda x: dcf(s["fcf"], s["fcf_cagr"], s["assets"], x), r["implied_rate"], s["mrkt_cap"])
+
+
+def test_screen_turnover_matches_brute_force(spark, tiny):
+    feats = batch.feature_table(spark, tiny).collect()
+    flag = {}
+    for r in feats:
+        ratio = r["mrkt_intrinsic_ratio"]
+        inside = ratio is not None and S.screen_low <= ratio <= S.margin
+        flag[(r["ticker"], r["date"])] = flag.get((r["ticker"], r["date"]), False) or inside
+    dates = sorted({d for _, d in flag})
+    tickers = {t for t, _ in flag}
+    want = {}
+    for d in dates:
+        p = d.replace(year=d.year - 1)
+        now = {t for t in tickers if flag.get((t, d), False)}
+        prev = {t for t in tickers if flag.get((t, p), False)}
+        want[d] = (len(now), len(now - prev), len(prev - now), len(now & prev))
+    got = {r["date"]: (r["screened"], r["entered"], r["left"], r["stayed"])
+           for r in batch.screen_turnover(spark, tiny).collect()}
+    assert got == want

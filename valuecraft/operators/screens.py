@@ -54,6 +54,29 @@ def screen_history(features: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
                        F.row_number().over(_by_cap()).cast("long").alias("position"))
 
 
+def screen_turnover(features: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per feature date: companies in the undervalued screen, and how many entered,
+    left or stayed compared with the date one year earlier.
+
+    A company absent on either date counts as outside the screen there. Each
+    (ticker, date) flag meets the flag of the same ticker a year earlier in one
+    full outer join on (ticker, date); rows dated after the last feature date
+    (leavers with nowhere to go) are dropped by a semi join on the feature dates.
+    """
+    flags = features.groupBy("ticker", "date").agg(F.max(in_screen(settings=settings).cast("int")).alias("now"))
+    before = flags.select("ticker", F.add_months("date", 12).alias("date"), F.col("now").alias("prev"))
+    both = flags.join(before, ["ticker", "date"], "full") \
+        .join(features.select("date").distinct(), "date", "left_semi")
+    now = F.coalesce(F.col("now"), F.lit(0)) == 1
+    prev = F.coalesce(F.col("prev"), F.lit(0)) == 1
+    return both.groupBy("date").agg(
+        F.sum(now.cast("long")).alias("screened"),
+        F.sum((now & ~prev).cast("long")).alias("entered"),
+        F.sum((prev & ~now).cast("long")).alias("left"),
+        F.sum((now & prev).cast("long")).alias("stayed"),
+    )
+
+
 def ranking_history(features: DataFrame) -> DataFrame:
     """Every feature row ranked by market cap within its date, with its share of the date's total."""
     total = F.sum("mrkt_cap").over(Window.partitionBy("date"))

@@ -346,6 +346,11 @@ def screen_history(spark: SparkSession, root: str) -> DataFrame:
     return screens.screen_history(_ctx(spark, root).features)
 
 
+def screen_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature date, how many companies entered, left or stayed in the screen."""
+    return screens.screen_turnover(_ctx(spark, root).features)
+
+
 def ranking_history(spark: SparkSession, root: str) -> DataFrame:
     """Market-cap ranking and share of total on every feature date."""
     return screens.ranking_history(_ctx(spark, root).features)
