@@ -1,8 +1,11 @@
 """The batch chain over one landing folder, built lazily and once per job.
 
-``Landing(spark, root)`` exposes each intermediate table as a DataFrame. Nothing
-runs until an action; within one job the same DataFrame object is reused, so
-Catalyst sees one plan and can reuse its exchanges.
+``Landing(spark, root)`` exposes each intermediate table as a DataFrame; within
+one job the same DataFrame object is reused. Two small stages that several
+branches of the feature plan read, the annual financials (tickers x years) and
+the monthly bars (tickers x months), are checkpointed when first used, so the
+frame documents and the quote files are parsed once per job, not once per
+branch. Everything else runs only at an action.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.operators import features as feat
 from valuecraft.operators import filings, prices
 from valuecraft.sources import frames, landing, quotes
+from valuecraft.sources.store import cut_lineage
 
 
 class Landing:
@@ -60,7 +64,7 @@ class Landing:
 
     @cached_property
     def financials(self) -> DataFrame:
-        return filings.annual_financials(self.directory, self.selected, self.settings)
+        return cut_lineage(filings.annual_financials(self.directory, self.selected, self.settings))
 
     # prices ---------------------------------------------------------------
     @cached_property
@@ -77,7 +81,7 @@ class Landing:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return self.universe_prices.filter(F.col("interval") == "1mo")
+        return cut_lineage(self.universe_prices.filter(F.col("interval") == "1mo"))
 
     @cached_property
     def latest_close(self) -> DataFrame:

@@ -74,6 +74,17 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with a short lineage.
+
+    For small stages that several branches of one plan read (financials,
+    monthly bars): the stage is computed once instead of once per branch, and
+    a lost executor recomputes from the checkpoint rather than from the landing.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
