@@ -259,13 +259,18 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- model
-def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+def _stored_features(spark: SparkSession, root: str, L: Landing | None = None) -> DataFrame:
     """The feature table, stored once per job so model fits read a short lineage."""
-    return store_features(spark, root)
+    return store_features(spark, root, L)
+
 
+def fit_and_save_model(spark: SparkSession, root: str, features: DataFrame | None = None,
+                       L: Landing | None = None):
+    """Train on the stored features of ``root`` and save the model, replacing any earlier one.
 
-def fit_and_save_model(spark: SparkSession, root: str, features: DataFrame | None = None):
-    features = features if features is not None else _stored_features(spark, root)
+    Pass the job's ``Landing`` so the stages it already built are reused.
+    """
+    features = features if features is not None else _stored_features(spark, root, L)
     train = feat.train_split(features)
     model = mdl.train_price_model(train)
     mdl.save_model(model, workspace(spark, root, "model"))
@@ -415,7 +420,7 @@ def format_report(spark: SparkSession, root: str) -> DataFrame:
 def ticker_report(spark: SparkSession, root: str) -> DataFrame:
     """The report for every priced ticker, forecast by the trained model."""
     L = _ctx(spark, root)
-    model, features = fit_and_save_model(spark, root)
+    model, features = fit_and_save_model(spark, root, L=L)
     snap = feat.snapshot(features)
     return signals.ticker_report(L.latest_close, snap, L.snapshot_shares,
                                  lambda df: mdl.predict(model, df), L.settings)

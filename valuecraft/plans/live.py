@@ -57,9 +57,10 @@ def stream_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return sq.daily_bars_stream(spark, src, out, ck)
 
 
-def _store_snapshot(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> str:
+def _store_snapshot(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
+                    L: Landing | None = None) -> str:
     """Snapshot feature rows with the prior year's shares, stored for stream-static joins."""
-    L = Landing(spark, root, settings)
+    L = L or Landing(spark, root, settings)
     snap = L.snapshot.join(L.snapshot_shares, "ticker", "left")
     path = workspace(spark, root, "live", "snapshot")
     replace_table(snap, path)
@@ -102,9 +103,10 @@ def live_signal_stream(spark: SparkSession, root: str) -> DataFrame:
     from valuecraft.plans.batch import fit_and_save_model
 
     settings = DEFAULT_SETTINGS
-    model, _ = fit_and_save_model(spark, root)
+    L = Landing(spark, root, settings)
+    model, _ = fit_and_save_model(spark, root, L=L)
     src = clean(spark, root)
-    snap_path = _store_snapshot(spark, root)
+    snap_path = _store_snapshot(spark, root, settings, L)
     out, ck = _paths(spark, root, "signal")
 
     def transform(_spark, batch, snap):
