@@ -39,3 +39,32 @@ def test_prices_export_lines(spark, tiny):
         for c in ("open", "high", "low", "close", "volume"):
             assert re.fullmatch(rf"-?\d+\.\d{{{places}}}", line[c]), line[c]
             assert math.isclose(float(line[c]), bar[c], abs_tol=0.5 * 10 ** -places + 1e-9 * abs(bar[c]))
+
+
+def _fixed(x, places=2):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return str(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def _short(x):
+    if x >= 1e12:
+        return _fixed(x / 1e12) + "T"
+    if x >= 1e9:
+        return _fixed(x / 1e9) + "B"
+    return _fixed(x / 1e6) + "M"
+
+
+def test_format_report_matches_python(spark, tiny):
+    repriced = {r["ticker"]: r for r in batch.reprice_snapshot(spark, tiny).collect()}
+    signals = {r["ticker"]: r for r in batch.buy_signal(spark, tiny).collect()}
+    report = batch.format_report(spark, tiny).collect()
+    assert {r["ticker"] for r in report} == set(repriced)
+    for r in report:
+        p, s = repriced[r["ticker"]], signals[r["ticker"]]
+        assert r["current_stock_price"] == ("" if p["stockprice_current"] is None else _fixed(p["stockprice_current"]))
+        assert r["predicted_stock_price"] == _fixed(s["forecast"] if s["forecast"] is not None else 0.0)
+        missing = p["mrkt_cap"] is None
+        assert r["market_cap"] == _short(0 if missing else p["mrkt_cap"])
+        assert r["intrinsic_value"] == _short(0 if missing else float(p["intrinsic_val"]))
+        assert r["recommendation"] == s["recommendation"]
