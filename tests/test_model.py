@@ -47,3 +47,18 @@ def test_unseen_ticker_and_nulls_score(spark, small):
     model = mdl.load_model(workspace(spark, small, "model"))
     got = mdl.predict(model, odd.drop(mdl.PREDICTION)).first()[mdl.PREDICTION]
     assert got is not None and math.isfinite(got)
+
+
+def test_walk_forward_scores_each_year_from_the_past(spark, tiny):
+    feats = batch.feature_table(spark, tiny).collect()
+    got = batch.walk_forward_backtest(spark, tiny).collect()
+    dates = sorted({r["date"] for r in feats})
+    want = set()
+    for year in S.backtest_years:
+        day = next((d for d in dates if d.year == year and d.month == 1 and d.day == 1), None)
+        has_past = any(r["date"] < d_ and r["stockprice_future_1yr"] is not None
+                       for r in feats for d_ in [day] if day is not None)
+        if day is not None and has_past:
+            want |= {(r["ticker"], r["date"]) for r in feats if r["date"] == day}
+    assert {(r["ticker"], r["date"]) for r in got} == want
+    assert all(r["predicted"] is not None and math.isfinite(r["predicted"]) for r in got)
