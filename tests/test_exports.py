@@ -68,3 +68,22 @@ def test_format_report_matches_python(spark, tiny):
         assert r["market_cap"] == _short(0 if missing else p["mrkt_cap"])
         assert r["intrinsic_value"] == _short(0 if missing else float(p["intrinsic_val"]))
         assert r["recommendation"] == s["recommendation"]
+
+
+def test_ticker_report_covers_every_priced_ticker(spark, small):
+    closes = {r["ticker"]: r["close"] for r in batch.latest_close_asof(spark, small).collect()}
+    repriced = {r["ticker"]: r for r in batch.reprice_snapshot(spark, small).collect()}
+    report = {r["ticker"]: r for r in batch.ticker_report(spark, small).collect()}
+    assert set(report) == set(closes)
+    for ticker, r in report.items():
+        assert r["current_stock_price"] == _fixed(closes[ticker])
+        p = repriced.get(ticker)
+        if p is None or p["mrkt_cap"] is None:
+            assert (r["market_cap"], r["intrinsic_value"], r["predicted_stock_price"], r["recommendation"]) == \
+                ("0.00M", "0.00M", "0.00", "Don't Buy")
+            continue
+        assert r["market_cap"] == _short(p["mrkt_cap"])
+        assert r["intrinsic_value"] == _short(float(p["intrinsic_val"]))
+        if r["recommendation"] == "Buy!":
+            assert 0.7 * float(p["intrinsic_val"]) > p["mrkt_cap"]
+            assert float(r["predicted_stock_price"]) >= round(closes[ticker], 2) - 0.005
