@@ -1,47 +1,33 @@
-"""The quote streams over a feed that lands in several files with stops in
-between: the state after the last file equals a run over everything at once and
-the SQL answer, and a redelivered copy of earlier quotes changes nothing."""
+"""The quote feed landing in parts: however it is split, stopped or redelivered, the
+tables hold every quote once and equal the answers over the whole feed."""
 
 from __future__ import annotations
 
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import compare_rows, duck, reference_rows, spark_rows
 from valuecraft.plans import live
-from valuecraft.plans.reference_sql import STREAM_DAILY_BARS_SQL, STREAM_LATEST_QUOTES_SQL
-
-
-def _land(folder, table, start, stop, name):
-    pq.write_table(table.slice(start, stop - start), os.path.join(folder, name))
-
-
-def test_feed_in_parts_equals_feed_at_once(spark, tiny, tmp_path):
-    feed = pq.read_table(os.path.join(tiny, "live_quotes.parquet"))
-    n = feed.num_rows
-    cuts = [0, n // 3, 2 * n // 3, n]
-
-    stepwise = tmp_path / "stepwise"
-    stepwise.mkdir()
-    for i in range(3):
-        _land(str(stepwise), feed, cuts[i], cuts[i + 1], f"live_quotes-{i}.parquet")
-        if i == 1:
-            # a redelivery: the first part lands again under another file name
-            _land(str(stepwise), feed, cuts[0], cuts[1], "live_quotes-1b.parquet")
-        live.stream_latest_quotes(spark, str(stepwise))
-        live.stream_daily_bars(spark, str(stepwise))
-
-    at_once = tmp_path / "at_once"
-    at_once.mkdir()
-    _land(str(at_once), feed, 0, n, "live_quotes-all.parquet")
-
-    con = duck(tiny)
-    for job, sql in ((live.stream_latest_quotes, STREAM_LATEST_QUOTES_SQL),
-                     (live.stream_daily_bars, STREAM_DAILY_BARS_SQL)):
-        parts = job(spark, str(stepwise))
-        whole = spark_rows(job(spark, str(at_once)))
-        assert not compare_rows(spark_rows(parts), whole)
-        assert not compare_rows(whole, reference_rows(con, sql, parts.columns))
-    quotes = live.dedup_live_quotes(spark, str(stepwise))
-    assert quotes.count() == quotes.select("quote_id").distinct().count()
+from valuecraft.plans.reference_sql import DEDUP_LIVE_QUOTES_SQL, STREAM_DAILY_BARS_SQL, STREAM_LATEST_QUOTES_SQL
+
+JOBS = ((live.dedup_live_quotes, DEDUP_LIVE_QUOTES_SQL), (live.stream_latest_quotes, STREAM_LATEST_QUOTES_SQL),
+        (live.stream_daily_bars, STREAM_DAILY_BARS_SQL))
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_feed_in_parts_keeps_every_quote(spark, odd, tmp_path, as_folder):
+    feed = pq.read_table(os.path.join(odd, "live_quotes.parquet"))
+    # the newest arrivals land first, and one part lands twice
+    third = feed.num_rows // 3 + 1
+    parts = [feed.slice(2 * third), feed.slice(0, third), feed.slice(0, third), feed.slice(third, third)]
+    target = tmp_path / "live_quotes.parquet" if as_folder else tmp_path
+    target.mkdir(exist_ok=True)
+    for i, part in enumerate(parts):
+        pq.write_table(part, str(target / f"live_quotes-{i}.parquet"))
+        live.stream_latest_quotes(spark, str(tmp_path))
+    con = duck(odd)
+    for job, sql in JOBS:
+        got = job(spark, str(tmp_path))
+        assert not compare_rows(spark_rows(got), reference_rows(con, sql, got.columns))

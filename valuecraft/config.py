@@ -95,9 +95,6 @@ class Settings:
     universe_size: int = 1000
     # Time zone of the trading calendar.
     market_tz: str = "America/New_York"
-    # Redelivered quotes carry the arrival time of their first delivery; the
-    # stream keeps quote ids for this long after arrival to drop redeliveries.
-    redelivery_horizon: str = "1 hour"
     # Landing copies fetched before this instant form the first ingestion batch.
     batch_split: dt.datetime = dt.datetime(2024, 3, 1)
     # Walk-forward backtest years.

@@ -1,9 +1,9 @@
-"""Streaming jobs over the quote feed landed in a folder.
+"""Jobs over the quote feed landed in a folder.
 
-Every job first brings the clean (de-duplicated) quote table up to date, then
-runs its own stateful query over it. State, checkpoints and outputs live in the
-shared workspace of the landing folder, so calling a job again continues from
-where the last call stopped: nothing new has landed, nothing changes.
+Every job first takes in the quotes that landed since the last call. Only quotes are
+kept as state. The snapshot, the share counts and the price model are applied when a
+job reads them, so new filings, companies or models count at once, without waiting
+for another quote.
 """
 
 from __future__ import annotations
@@ -14,125 +14,75 @@ from pyspark.sql import functions as F
 from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.functions.numeric import round_to_long
 from valuecraft.functions.valuation import live_ratio
-from valuecraft.operators import features as feat, model as mdl, screens, signals
+from valuecraft.operators import features as feat, model as mdl, quote_stats, screens, signals
 from valuecraft.plans.context import Landing
-from valuecraft.sources.store import replace_table, workspace
-from valuecraft.streaming import quotes as sq
+from valuecraft.sources.store import workspace
+from valuecraft.streaming.quotes import QuoteFeed
 
-ALERT_SCHEMA = ("ticker string, quote_id bigint, quote_time timestamp, price double, "
-                "mrkt_intrinsic_ratio double")
-REPRICE_SCHEMA = ("ticker string, quote_time timestamp, price double, mrkt_cap bigint, "
-                  "mrkt_intrinsic_ratio double, in_screen boolean")
-SIGNAL_SCHEMA = ("ticker string, quote_time timestamp, price double, mrkt_cap bigint, "
-                 "mrkt_intrinsic_ratio double, predicted double, recommendation string")
 
-
-def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    return workspace(spark, root, "live", name), workspace(spark, root, "live", "_checkpoints", name)
-
-
-def clean(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> str:
-    out, ck = _paths(spark, root, "quotes")
-    sq.clean_quotes(spark, root, out, ck, settings=settings)
-    return out
+def feed(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> QuoteFeed:
+    return QuoteFeed(spark, workspace(spark, root, "live"), settings).update(root)
 
 
 def dedup_live_quotes(spark: SparkSession, root: str) -> DataFrame:
     """The quote feed delivered once per quote id into a clean quotes table."""
-    out, ck = _paths(spark, root, "quotes")
-    return sq.clean_quotes(spark, root, out, ck)
+    return feed(spark, root).quotes()
 
 
 def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's latest valid trade, kept current as quotes arrive."""
-    src = clean(spark, root)
-    out, ck = _paths(spark, root, "latest")
-    return sq.latest_quotes_stream(spark, src, out, ck)
+    return feed(spark, root).latest()
 
 
 def stream_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily OHLC bars per symbol and New York date, late quotes included."""
-    src = clean(spark, root)
-    out, ck = _paths(spark, root, "daily_bars")
-    return sq.daily_bars_stream(spark, src, out, ck)
-
-
-def _store_snapshot(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
-                    L: Landing | None = None) -> str:
-    """Snapshot feature rows with the prior year's shares, stored for stream-static joins."""
-    L = L or Landing(spark, root, settings)
-    snap = L.snapshot.join(L.snapshot_shares, "ticker", "left")
-    path = workspace(spark, root, "live", "snapshot")
-    replace_table(snap, path)
-    return path
-
-
-def _live_values(batch: DataFrame, snap: DataFrame, settings: Settings) -> DataFrame:
-    """Latest quotes joined to snapshot rows: live price, market cap and ratio."""
-    q = batch.select(F.col("symbol").alias("ticker"), "quote_time", "price")
-    j = snap.join(q, "ticker")
-    cur = F.round("price", 2)
-    cap_raw = F.col("shares") * cur
-    return j.select(
-        "*",
-        cur.alias("live_current"),
-        round_to_long(cap_raw).alias("live_cap"),
-        live_ratio(cap_raw, "intrinsic_val", settings).alias("live_ratio"),
-    )
+    return feed(spark, root).bars()
 
 
-def live_reprice_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot company's market cap, ratio and screen flag from its latest quote."""
-    settings = DEFAULT_SETTINGS
-    src = clean(spark, root)
-    snap_path = _store_snapshot(spark, root)
-    out, ck = _paths(spark, root, "reprice")
+def _live_snapshot(L: Landing, latest: DataFrame) -> DataFrame:
+    """Snapshot rows with the live price, market cap and ratio of their latest quote."""
+    quote = latest.select(F.col("symbol").alias("ticker"), "quote_time", "price")
+    current = F.round("price", 2)
+    cap = F.col("shares") * current
+    return L.snapshot.join(L.snapshot_shares, "ticker", "left").join(quote, "ticker").withColumns({
+        "stockprice_current": current,
+        "mrkt_cap": round_to_long(cap),
+        "mrkt_intrinsic_ratio": live_ratio(cap, "intrinsic_val", L.settings)})
 
-    def transform(_spark, batch, snap):
-        v = _live_values(batch, snap, settings)
-        return v.select("ticker", "quote_time", "price", F.col("live_cap").alias("mrkt_cap"),
-                        F.col("live_ratio").alias("mrkt_intrinsic_ratio"),
-                        screens.in_screen("live_ratio", settings).alias("in_screen"))
 
-    log = sq.repriced_stream(spark, src, snap_path, out, ck, transform)
-    return log.current(spark, REPRICE_SCHEMA)
+def live_reprice_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot company's market cap, ratio and screen flag from its latest quote."""
+    L = Landing(spark, root)
+    return _live_snapshot(L, feed(spark, root).latest()).select(
+        "ticker", "quote_time", "price", "mrkt_cap", "mrkt_intrinsic_ratio",
+        screens.in_screen("mrkt_intrinsic_ratio", L.settings).alias("in_screen"))
 
 
 def live_signal_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's recommendation from its latest quote and the trained model."""
     from valuecraft.plans.batch import fit_and_save_model
 
-    settings = DEFAULT_SETTINGS
-    L = Landing(spark, root, settings)
+    L = Landing(spark, root)
     model, _ = fit_and_save_model(spark, root, L=L)
-    src = clean(spark, root)
-    snap_path = _store_snapshot(spark, root, settings, L)
-    out, ck = _paths(spark, root, "signal")
-
-    def transform(_spark, batch, snap):
-        v = _live_values(batch, snap, settings)
-        rows = (v.drop("stockprice_current", "mrkt_cap", "mrkt_intrinsic_ratio", feat.LABEL)
-                .withColumnRenamed("live_current", "stockprice_current")
-                .withColumnRenamed("live_cap", "mrkt_cap")
-                .withColumnRenamed("live_ratio", "mrkt_intrinsic_ratio"))
-        scored = model.transform(rows).withColumn("predicted", F.col(mdl.PREDICTION))
-        return scored.select(
-            "ticker", "quote_time", "price", "mrkt_cap", "mrkt_intrinsic_ratio", "predicted",
-            signals.recommendation("intrinsic_val", "mrkt_cap", "predicted", "price", settings).alias("recommendation"),
-        )
-
-    log = sq.repriced_stream(spark, src, snap_path, out, ck, transform)
-    return log.current(spark, SIGNAL_SCHEMA)
+    rows = _live_snapshot(L, feed(spark, root).latest()).drop(feat.LABEL)
+    return mdl.predict(model, rows).select(
+        "ticker", "quote_time", "price", "mrkt_cap", "mrkt_intrinsic_ratio",
+        F.col(mdl.PREDICTION).alias("predicted"),
+        signals.recommendation("intrinsic_val", "mrkt_cap", mdl.PREDICTION, "price", L.settings).alias("recommendation"))
 
 
 def live_screen_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The first quote, in quote time, at which each snapshot company screens as undervalued."""
-    settings = DEFAULT_SETTINGS
-    src = clean(spark, root)
-    snap_path = _store_snapshot(spark, root)
-    snap = spark.read.parquet(snap_path).select("ticker", "shares", "intrinsic_val")
-    out, ck = _paths(spark, root, "alerts")
-    cap_raw = F.col("shares") * F.round("price", 2)
-    ratio = live_ratio(cap_raw, "intrinsic_val", settings)
-    return sq.first_alerts_stream(spark, src, snap, out, ck, ratio,
-                                  screens.in_screen("mrkt_intrinsic_ratio", settings), ALERT_SCHEMA)
+    """The first quote, in quote time, at which each snapshot company screens as undervalued.
+
+    All stored quotes are judged against the present snapshot, so an alert may also
+    come from a quote that arrived before the company's filings did.
+    """
+    L = Landing(spark, root)
+    companies = L.snapshot.join(L.snapshot_shares, "ticker", "left").select("ticker", "shares", "intrinsic_val")
+    valid = feed(spark, root).quotes().filter(quote_stats.valid_quote()).withColumnRenamed("symbol", "ticker")
+    ratio = live_ratio(F.col("shares") * F.round("price", 2), "intrinsic_val", L.settings)
+    hits = (valid.join(companies, "ticker").select("ticker", "quote_id", "quote_time", "price", ratio.alias("mrkt_intrinsic_ratio"))
+            .filter(screens.in_screen("mrkt_intrinsic_ratio", L.settings)))
+    return hits.groupBy("ticker").agg(
+        F.min(F.struct("quote_time", "quote_id", "price", "mrkt_intrinsic_ratio")).alias("first")).select(
+        "ticker", "first.quote_id", "first.quote_time", "first.price", "first.mrkt_intrinsic_ratio")

@@ -85,13 +85,11 @@ def live_quotes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "live_quotes")
 
 
-def live_quotes_stream(spark: SparkSession, folder: str, pattern: str = "live_quotes*.parquet",
-                       files_per_batch: int | None = None) -> DataFrame:
-    """The quote feed as a stream: every Parquet file in ``folder`` matching
-    ``pattern`` is one arrival, read in file order."""
+def live_quotes_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The quote feed as a stream: every Parquet file of ``folder`` named ``live_quotes*``,
+    or inside a folder of that name, is one arrival."""
     pin_utc(spark)
-    reader = (spark.readStream.schema(LIVE_QUOTES_SCHEMA)
-              .option("pathGlobFilter", pattern))
+    reader = spark.readStream.schema(LIVE_QUOTES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, "live_quotes*.parquet"))

@@ -1,23 +1,19 @@
-"""Structured Streaming over the trade-quote feed.
-
-The feed is processed as a chain of streaming queries, each with its own
-checkpoint and at most one stateful operator per stage:
-
-1. ``clean_quotes``: raw arrivals -> one row per quote id, appended to a Parquet
-   table by the exactly-once file sink. Redeliveries are identical rows, so they
-   repeat the first delivery's ``received_at``; a watermark on ``received_at``
-   bounds the de-duplication state to ``settings.redelivery_horizon`` of ids.
-2. Aggregates read the clean table as a stream: latest quote per symbol, daily
-   bars per symbol and date, first screen alert per ticker. Their state is one
-   row per key, updated in place, and partial aggregation per micro-batch keeps
-   a hot symbol from swamping one task.
-3. Per-key results land in an :class:`UpsertLog`: each micro-batch's changed
-   rows are written under their batch id (a replayed batch overwrites its own
-   folder), and readers take the newest row per key.
-
-Every query runs with ``trigger(availableNow=True)`` here, so a call processes
-what has landed and stops; a restart resumes from the checkpoint without losing
-or double-counting a quote.
+"""The trade-quote feed as a stream into mergeable tables.
+
+One streaming query reads the arrivals. Each micro-batch stores three things in
+folders named after its number, so a replayed batch replaces its own output and
+never counts twice:
+
+- its new quotes, split by arrival day. A redelivered quote repeats the first
+  delivery's ``received_at``, so a batch is compared only with stored quotes of the
+  days that it holds, however long ago they arrived
+- the latest valid quote and the number of valid quotes per symbol
+- bars per symbol and trading date
+
+Readers merge the rows of all batches per key. The order in which quotes arrive
+does not matter, and nothing is dropped for being late. The query runs with
+``trigger(availableNow=True)``: a call takes in what has landed and stops, and the
+next one goes on from the checkpoint.
 """
 
 from __future__ import annotations
@@ -30,120 +26,63 @@ from pyspark.sql import functions as F
 from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.operators import quote_stats
 from valuecraft.sources.landing import LIVE_QUOTES_SCHEMA, live_quotes_stream
-from valuecraft.sources.store import exists
-
-
-class UpsertLog:
-    """A keyed table kept current from a stream's update-mode output."""
-
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Newest row per key over all written batches."""
-        if not exists(spark, self.path):
-            if schema is None:
-                raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        cols = [c for c in log.columns if c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[c for c in cols if c not in self.keys]), "batch_id").alias("r"))
-        return latest.select(*self.keys, "r.*")
-
-
-def _run(query) -> None:
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
-
-
-def clean_quotes(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 pattern: str = "live_quotes*.parquet", files_per_batch: int | None = None,
-                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Append each quote id once to the Parquet table at ``out``; returns the table."""
-    raw = live_quotes_stream(spark, source, pattern, files_per_batch)
-    once = (raw.withWatermark("received_at", settings.redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["quote_id"]))
-    q = (once.writeStream.format("parquet").outputMode("append")
-         .option("path", out).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.schema(LIVE_QUOTES_SCHEMA).parquet(out)
-
-
-def clean_stream(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean quote table read as a stream of its committed files."""
-    return spark.readStream.schema(LIVE_QUOTES_SCHEMA).parquet(clean_path)
-
-
-def run_update(df: DataFrame, checkpoint: str, handle) -> None:
-    """Run an update-mode query to the end of the available input, passing each
-    micro-batch of changed rows to ``handle(batch, batch_id)``."""
-    q = (df.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-
 
+QUOTE_COLUMNS = LIVE_QUOTES_SCHEMA.fieldNames()
 LATEST_SCHEMA = "symbol string, quote_time timestamp, price double, quote_id bigint, quotes bigint"
 BARS_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, "
-               "volume bigint, trades bigint")
-
-
-def latest_quotes_stream(spark: SparkSession, clean_path: str, store: str, checkpoint: str) -> DataFrame:
-    """Each symbol's latest valid quote and valid-quote count, kept current."""
-    log = UpsertLog(store, ["symbol"])
-    run_update(quote_stats.latest_quotes(clean_stream(spark, clean_path)), checkpoint, log.write)
-    return log.current(spark, LATEST_SCHEMA)
-
-
-def daily_bars_stream(spark: SparkSession, clean_path: str, store: str, checkpoint: str,
-                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Daily OHLC bars per symbol and market date; a late quote updates its own day."""
-    log = UpsertLog(store, ["symbol", "date"])
-    run_update(quote_stats.daily_bars(clean_stream(spark, clean_path), settings), checkpoint, log.write)
-    return log.current(spark, BARS_SCHEMA)
-
-
-def repriced_stream(spark: SparkSession, clean_path: str, snapshot_path: str, store: str,
-                    checkpoint: str, transform) -> DataFrame:
-    """Latest quotes joined to the stored snapshot in each micro-batch.
-
-    ``transform(spark, latest_batch, snapshot)`` returns the rows to keep per
-    ticker; the snapshot is re-read per batch, so a rebuilt snapshot is picked up.
-    """
-    log = UpsertLog(store, ["ticker"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        snap = batch.sparkSession.read.parquet(snapshot_path)
-        log.write(transform(batch.sparkSession, batch, snap), batch_id)
-
-    run_update(quote_stats.latest_quotes(clean_stream(spark, clean_path)), checkpoint, handle)
-    return log
-
-
-def first_alerts_stream(spark: SparkSession, clean_path: str, snapshot: DataFrame, store: str,
-                        checkpoint: str, ratio_of, in_screen, schema: str) -> DataFrame:
-    """Earliest in-screen quote per snapshot ticker, by (quote_time, quote_id).
-
-    Each valid quote is joined to its ticker's static snapshot row (a
-    stream-static join), priced by ``ratio_of`` and kept when ``in_screen``;
-    the state keeps one earliest candidate per ticker, so a late but earlier
-    quote still wins.
-    """
-    log = UpsertLog(store, ["ticker"])
-    quotes = clean_stream(spark, clean_path).filter(quote_stats.valid_quote())
-    j = quotes.join(snapshot, quotes.symbol == snapshot.ticker)
-    priced = j.select("ticker", "quote_id", "quote_time", "price", ratio_of.alias("mrkt_intrinsic_ratio"))
-    hits = priced.filter(in_screen)
-    first = hits.groupBy("ticker").agg(
-        F.min_by(F.struct("quote_id", "quote_time", "price", "mrkt_intrinsic_ratio"),
-                 F.struct("quote_time", "quote_id")).alias("a")
-    ).select("ticker", "a.*")
-    run_update(first, checkpoint, log.write)
-    return log.current(spark, schema)
+               "volume bigint, trades bigint, first struct<quote_time:timestamp,quote_id:bigint>, "
+               "last struct<quote_time:timestamp,quote_id:bigint>")
+
+
+class QuoteFeed:
+    """The tables kept from one feed under the shared folder ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str, settings: Settings = DEFAULT_SETTINGS):
+        self.spark = spark
+        self.base = base
+        self.settings = settings
+
+    def _at(self, table: str, batch_id: int | None = None) -> str:
+        path = os.path.join(self.base, table)
+        return path if batch_id is None else os.path.join(path, f"batch_id={batch_id}")
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(f"{schema}, batch_id bigint").option("basePath", self._at(table)).parquet(self._at(table))
+
+    def _stored_quotes(self) -> DataFrame:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LIVE_QUOTES_SCHEMA)
+        return self._read("quotes", f"{columns}, day date")
+
+    def update(self, source: str, files_per_batch: int | None = None) -> QuoteFeed:
+        """Takes in all arrivals in ``source`` since the last call."""
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            arrived = batch.withColumn("day", F.to_date("received_at")).dropDuplicates(["quote_id"])
+            if batch_id:
+                days = [r["day"] for r in arrived.select("day").distinct().collect()]
+                known = self._stored_quotes().filter((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+                arrived = arrived.join(known.select("quote_id"), "quote_id", "left_anti")
+            arrived.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
+                self._at("quotes", batch_id))
+            new = self._stored_quotes().filter(F.col("batch_id") == batch_id)
+            quote_stats.latest_quotes(new).write.mode("overwrite").parquet(self._at("latest", batch_id))
+            quote_stats.daily_bars(new, self.settings).write.mode("overwrite").parquet(self._at("bars", batch_id))
+
+        query = (live_quotes_stream(self.spark, source, files_per_batch).writeStream.foreachBatch(take_in)
+                 .option("checkpointLocation", self._at("_checkpoint")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        for table in ("quotes", "latest", "bars"):  # a feed without arrivals still has tables
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._at(table))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+        return self
+
+    def quotes(self) -> DataFrame:
+        """Every quote id once, with its columns as delivered."""
+        return self._stored_quotes().select(*QUOTE_COLUMNS)
+
+    def latest(self) -> DataFrame:
+        """Each symbol's latest valid quote and its number of valid quotes."""
+        return quote_stats.merge_latest(self._read("latest", LATEST_SCHEMA))
+
+    def bars(self) -> DataFrame:
+        """Open, high, low, close, volume and trades per symbol and trading date."""
+        return quote_stats.merge_bars(self._read("bars", BARS_SCHEMA))
