@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 
+from pyspark.sql import functions as F
+
 from valuecraft.config import HIGH_PRECISION_MARKERS
 from valuecraft.plans import batch
+from valuecraft.plans.context import Landing
 
 
 def test_financials_export_reads_back(spark, tiny):
@@ -87,3 +91,18 @@ def test_ticker_report_covers_every_priced_ticker(spark, small):
         if r["recommendation"] == "Buy!":
             assert 0.7 * float(p["intrinsic_val"]) > p["mrkt_cap"]
             assert float(r["predicted_stock_price"]) >= round(closes[ticker], 2) - 0.005
+
+
+def test_financials_export_keeps_names_unchanged(spark, tiny, tmp_path):
+    """Names invented for the test hold spaces, quotes, commas and a line break."""
+    names = [" leading", "trailing  ", "a  b", 'say "hi"', "one, two", '"', "x\\y", "two\nlines"]
+    directory = spark.read.parquet(os.path.join(tiny, "ticker_directory.parquet"))
+    name = F.element_at(F.array(*map(F.lit, names)), (F.col("rank") % len(names) + 1).cast("int"))
+    directory.withColumn("title", name).write.parquet(str(tmp_path / "ticker_directory.parquet"))
+    for table in ("frame_files", "quote_files"):
+        os.symlink(os.path.join(tiny, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    financials = Landing(spark, str(tmp_path)).financials
+    text = [c for c, kind in financials.dtypes if kind == "string"]
+    want = sorted(tuple(r) for r in financials.select(*text).collect())
+    got = sorted(tuple(r) for r in batch.financials_csv_export(spark, str(tmp_path)).select(*text).collect())
+    assert want and got == want

@@ -5,9 +5,12 @@ with a finite, repeatable prediction."""
 from __future__ import annotations
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import DATA_DIR
 from valuecraft.config import DEFAULT_SETTINGS as S
 from valuecraft.operators import features as feat
 from valuecraft.plans import batch
@@ -18,10 +21,20 @@ def test_training_rows_stop_at_cutoff(spark, small):
     assert train.agg(F.max("date")).first()[0] <= S.train_through
 
 
-def test_holdout_error_within_bound(spark, small):
-    r = batch.model_holdout_evaluation(spark, small).first()
-    assert r["rows"] > 0
-    assert r["rmse"] <= 1.5 * r["naive_rmse"], r
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_errors_within_bound_of_no_change_every_year(spark, name):
+    root = os.path.join(DATA_DIR, name)
+    hold = batch.model_holdout_evaluation(spark, root).first()
+    assert hold["rows"] > 0
+    assert hold["rmse"] <= 1.5 * hold["naive_rmse"], hold
+    current = batch.feature_table(spark, root).select("ticker", "date", "stockprice_current")
+    forecasts = batch.walk_forward_backtest(spark, root).join(current, ["ticker", "date"])
+    label = F.col("stockprice_future_1yr")
+    years = forecasts.filter(label.isNotNull()).groupBy("date").agg(
+        F.sqrt(F.avg((F.col("predicted") - label)**2)).alias("rmse"),
+        F.sqrt(F.avg((F.coalesce("stockprice_current", F.lit(0.0)) - label)**2)).alias("no_change")).collect()
+    assert years
+    assert not [y for y in years if y["rmse"] > 1.5 * y["no_change"]]
 
 
 def test_predictions_finite_and_repeatable(spark, small):
@@ -42,9 +55,9 @@ def test_unseen_ticker_and_nulls_score(spark, small):
     rows = batch.predict_price(spark, small).limit(1)
     odd = rows.withColumn("ticker", F.lit("NEVER-SEEN")).withColumn("revenue", F.lit(None).cast("long")) \
         .withColumn("stockprice_current", F.lit(None).cast("double"))
-    from valuecraft.sources.store import workspace
+    from valuecraft.plans.context import Landing
 
-    model = mdl.load_model(workspace(spark, small, "model"))
+    model = mdl.load_model(Landing(spark, small).stored_at("model"))
     got = mdl.predict(model, odd.drop(mdl.PREDICTION)).first()[mdl.PREDICTION]
     assert got is not None and math.isfinite(got)
 

@@ -11,6 +11,8 @@ by exploding a literal list derived from the settings, never by a cross join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,13 @@ def catalogue_frame(spark) -> DataFrame:
     )
 
 
+def catalogue_frames(frame_files: DataFrame) -> DataFrame:
+    """Landed copies of the catalogue's frames. A path starts with its tag and unit, so
+    Parquet skips the documents of all other tags unread."""
+    wanted = [F.col("path").startswith(f"frames/us-gaap/{tag}/{unit}/") for tag, _, _, unit in CATALOGUE]
+    return frame_files.filter(reduce(lambda a, b: a | b, wanted))
+
+
 def _safe(tag: str) -> str:
     return "t_" + tag
 

@@ -1,39 +1,36 @@
 """Regression model of next January's share price from the feature table.
 
 Inputs are the 18 feature columns other than the label, ``date`` (as its year)
-and ``ticker`` (one-hot, unseen tickers kept) included. Amounts span many
+and ``ticker`` (hashed into a fixed number of columns) included. Amounts span many
 orders of magnitude, so every numeric input enters as sign(x) * ln(1 + |x|);
 NULL inputs become 0 with a missing-value flag, so any row can be scored.
 
-The regressor learns the one-year return r = label / price - 1 and predicts
-price x (1 + r). Each row is weighted by price^2, which makes the weighted
-squared error of r equal the squared error of the price, so the fit minimises
-price RMSE. Predicted returns are held inside the 1st..99th percentile of the
-training returns, so one extreme row cannot produce a runaway forecast. Rows
-without a positive current price fall back to the training mean label.
-
-Candidates (ridge strengths, optionally gradient-boosted trees) are compared
-by walk-forward validation: for each of the last few training dates, fit on
-the earlier dates and score that date. Share prices are noisy, so the choice
-follows the one-standard-error rule: the simplest candidate whose mean fold
-error is within one standard error of the best one wins, and is refitted on
-all training rows.
-
-Everything, including the return-to-price step, is a stage of one Spark ML
-``PipelineModel``, so it saves, loads and scores as a unit.
+The regressor learns the one-year return r = label / price - 1. Each row is weighted
+by price^2, which makes the weighted squared error of r equal the squared error of
+the price, so the fit minimises price RMSE. The forecast is price x (1 + share x r):
+the share, from 0 (no change) to 1, says how far the regression is trusted. Rows
+without a positive current price have no return; the mean label of such rows is
+their forecast.
+
+Ridge strength and share are chosen by walk-forward validation: for each of the last
+few training dates, fit on the earlier dates and score that date. The choice follows
+the one-standard-error rule: the most cautious candidate whose mean fold error is
+within one standard error of the best one wins. Share prices are noisy, so this often
+is a forecast close to no change.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_SETTINGS, Settings
+from valuecraft.sources.store import cut_lineage
 
 LABEL = "stockprice_future_1yr"
 PREDICTION = "predicted_stockprice_future_1yr"
@@ -42,77 +39,63 @@ NUMERIC_INPUTS = [
     "intrinsic_val", "mrkt_cap", "mrkt_intrinsic_ratio", "stockprice_last_yr",
     "stockprice_current", "stock_cagr", "high_last_yr", "low_last_yr", "volume_last_yr",
 ]
-# share of the training returns cut off at each end when bounding predictions
-RETURN_TAIL = 0.01
-RIDGE_STRENGTHS = (1.0, 10.0, 100.0, 1000.0)
+TICKER_COLUMNS = 256
+RIDGE_STRENGTHS = (1000.0, 100.0, 10.0)
+SHARES = (0.0, 0.1, 0.25, 0.5, 1.0)
 VALIDATION_DATES = 4
 
 
-def _prep_sql() -> str:
+def _inputs() -> list:
+    """The stages that turn feature rows into a vector; none of them is fitted."""
     cols = []
     for c in NUMERIC_INPUTS:
         x = f"cast({c} AS DOUBLE)"
         cols.append(f"coalesce(signum({x}) * ln(1D + abs({x})), 0D) AS f_{c}")
         cols.append(f"CAST({c} IS NULL AS DOUBLE) AS m_{c}")
-    return (
-        "SELECT *, " + ", ".join(cols) + ", "
-        "CAST(year(date) AS DOUBLE) AS f_year, "
-        "coalesce(ticker, '') AS f_ticker "
-        "FROM __THIS__"
-    )
-
-
-def _post_sql(fallback: float, bounds: tuple[float, float]) -> str:
-    lo, hi = bounds
-    return (
-        "SELECT *, CASE WHEN stockprice_current > 0 THEN stockprice_current * "
-        f"(1 + least(greatest(prediction, {lo!r}D), {hi!r}D)) ELSE {fallback!r}D END AS {PREDICTION} "
-        "FROM __THIS__"
-    )
+    numbers = SQLTransformer(statement=(
+        f"SELECT *, {', '.join(cols)}, CAST(year(date) AS DOUBLE) AS f_year, "
+        "coalesce(ticker, '') AS f_ticker FROM __THIS__"))
+    ticker = FeatureHasher(inputCols=["f_ticker"], outputCol="ticker_vec", numFeatures=TICKER_COLUMNS)
+    names = [f"{kind}_{c}" for kind in "fm" for c in NUMERIC_INPUTS] + ["f_year", "ticker_vec"]
+    return [numbers, ticker, VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")]
 
 
-def _stages(candidate: tuple[str, float], fallback: float, bounds: tuple[float, float], seed: int):
-    kind, strength = candidate
-    prep = SQLTransformer(statement=_prep_sql())
-    idx = StringIndexer(inputCol="f_ticker", outputCol="ticker_idx", handleInvalid="keep")
-    ohe = OneHotEncoder(inputCols=["ticker_idx"], outputCols=["ticker_vec"], handleInvalid="keep")
-    inputs = [f"f_{c}" for c in NUMERIC_INPUTS] + [f"m_{c}" for c in NUMERIC_INPUTS] + ["f_year", "ticker_vec"]
-    vec = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    if kind == "gbt":
-        reg = GBTRegressor(featuresCol="features", labelCol="target_return", weightCol="row_weight",
-                           maxDepth=3, maxIter=25, stepSize=0.1, seed=seed)
-    elif kind == "linear":
-        reg = LinearRegression(featuresCol="features", labelCol="target_return", weightCol="row_weight",
-                               regParam=strength, elasticNetParam=0.0, standardization=True)
-    else:
-        raise ValueError(f"unknown model kind {kind!r}")
-    post = SQLTransformer(statement=_post_sql(fallback, bounds))
-    return [prep, idx, ohe, vec, reg, post]
-
-
-def _fit(train: DataFrame, candidate: tuple[str, float], seed: int) -> PipelineModel:
+def prepare(rows: DataFrame) -> DataFrame:
+    """Labelled rows with their input vector, return and weight, stored for repeated fits."""
     price = F.col("stockprice_current")
-    ret = F.col(LABEL) / price - 1
-    stats = train.agg(
-        F.avg(LABEL).alias("m"),
-        F.percentile_approx(F.when(price > 0, ret), [RETURN_TAIL, 1 - RETURN_TAIL], 10000).alias("q"),
-    ).first()
-    fallback = float(stats["m"]) if stats["m"] is not None else 0.0
-    q = stats["q"]
-    bounds = (float(q[0]), float(q[1])) if q and q[0] is not None else (0.0, 0.0)
-    trainable = train.filter((price > 0) & F.col(LABEL).isNotNull()).select(
-        "*",
-        F.least(F.greatest(ret, F.lit(bounds[0])), F.lit(bounds[1])).alias("target_return"),
-        (price * price).alias("row_weight"),
-    )
-    return Pipeline(stages=_stages(candidate, fallback, bounds, seed)).fit(trainable)
-
-
-def _squared_error(scored: DataFrame):
-    err = F.col(PREDICTION) - F.col(LABEL)
-    row = scored.filter(F.col(LABEL).isNotNull()).agg(
-        F.sum(err * err).alias("sse"), F.count(F.lit(1)).alias("n")).first()
-    return (row["sse"] or 0.0), row["n"]
+    ready = PipelineModel(_inputs()).transform(rows.filter(F.col(LABEL).isNotNull()))
+    return cut_lineage(ready.select(
+        "date", "features", LABEL, price.alias("price"),
+        F.when(price > 0, F.col(LABEL) / price - 1).alias("target_return"), (price * price).alias("row_weight")))
+
+
+class _Fit:
+    """A regression on prepared rows, with the forecast for rows without a price."""
+
+    def __init__(self, rows: DataFrame, strength: float):
+        priced = rows.filter("price > 0")
+        means = rows.agg(F.avg(F.when(F.coalesce(F.col("price") > 0, F.lit(False)), None).otherwise(F.col(LABEL))),
+                         F.avg(LABEL)).first()
+        self.unpriced = next((float(m) for m in means if m is not None), 0.0)
+        self.regressor = None if priced.isEmpty() else LinearRegression(
+            labelCol="target_return", weightCol="row_weight", regParam=strength).fit(priced)
+
+    def model(self, share: float) -> PipelineModel:
+        """The whole forecast as one pipeline that saves, loads and scores as a unit."""
+        back = (f"CASE WHEN stockprice_current > 0 THEN stockprice_current * (1 + {share!r}D * prediction) "
+                f"ELSE {self.unpriced!r}D END")
+        none = SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
+        return PipelineModel([*_inputs(), self.regressor or none,
+                              SQLTransformer(statement=f"SELECT *, {back} AS {PREDICTION} FROM __THIS__")])
+
+    def errors(self, rows: DataFrame) -> list[float]:
+        """The mean squared error over priced rows for each of ``SHARES``."""
+        if self.regressor is None:
+            return []
+        change = F.col("price") * F.col("prediction")
+        squares = [F.avg((F.col("price") + share * change - F.col(LABEL))**2) for share in SHARES]
+        found = self.regressor.transform(rows.filter("price > 0")).agg(*squares).first()
+        return [e for e in found if e is not None]
 
 
 def price_rmse(scored: DataFrame, prediction: str = PREDICTION) -> DataFrame:
@@ -127,59 +110,51 @@ def price_rmse(scored: DataFrame, prediction: str = PREDICTION) -> DataFrame:
     )
 
 
-def candidates(kinds: tuple[str, ...], strengths: tuple[float, ...]) -> list[tuple[str, float]]:
-    """Candidates from the simplest (strongest ridge) to the most flexible."""
-    out = []
-    for kind in kinds:
-        if kind == "linear":
-            out.extend(("linear", s) for s in sorted(strengths, reverse=True))
-        else:
-            out.append((kind, 0.0))
-    return out
-
-
-def train_price_model(train: DataFrame, settings: Settings = DEFAULT_SETTINGS, seed: int = 7,
-                      kinds: tuple[str, ...] = ("linear",),
-                      strengths: tuple[float, ...] = RIDGE_STRENGTHS,
-                      validation_dates: int = VALIDATION_DATES) -> PipelineModel:
-    """Fit the price model on labelled training rows, choosing the candidate by
-    walk-forward validation on the last training dates (one-standard-error rule).
-
-    The dates collected to the driver are the distinct feature dates (one per
-    year), not rows.
-    """
-    labelled = train.filter(F.col(LABEL).isNotNull())
-    options = candidates(kinds, strengths)
-    if len(options) == 1:
-        return _fit(labelled, options[0], seed)
-    dates = sorted(r[0] for r in labelled.select("date").distinct().collect())
-    checks = [d for d in dates[-validation_dates:] if d > dates[0]] if dates else []
-    if not checks:
-        return _fit(labelled, options[0], seed)
-    scores = []
-    for option in options:
-        fold_mse = []
-        for day in checks:
-            m = _fit(labelled.filter(F.col("date") < F.lit(day)), option, seed)
-            s, c = _squared_error(m.transform(labelled.filter(F.col("date") == F.lit(day))))
-            if c:
-                fold_mse.append(s / c)
-        scores.append(_mean_and_se(fold_mse))
-    return _fit(labelled, options[_one_se_choice(scores)], seed)
+class WalkForward:
+    """Fits on the rows before a date, each made once and shared by all later choices."""
+
+    def __init__(self, labelled: DataFrame):
+        self.rows = prepare(labelled)
+        self.dates = sorted(r[0] for r in self.rows.select("date").distinct().collect())  # one a year
+        self.fits: dict = {}
+        self.folds: dict = {}
+
+    def fit(self, before, strength: float) -> _Fit:
+        if (before, strength) not in self.fits:
+            past = self.rows if before is None else self.rows.filter(F.col("date") < F.lit(before))
+            self.fits[before, strength] = _Fit(past, strength)
+        return self.fits[before, strength]
+
+    def _fold(self, day) -> list[float]:
+        """Errors on ``day`` of every candidate, the most cautious first."""
+        if day not in self.folds:
+            target = self.rows.filter(F.col("date") == F.lit(day))
+            by_strength = [self.fit(day, strength).errors(target) for strength in RIDGE_STRENGTHS]
+            self.folds[day] = [e for errors in zip(*by_strength) for e in errors]
+        return self.folds[day]
+
+    def model(self, before=None) -> PipelineModel:
+        """The model for ``before``, chosen and trained on earlier rows only; on all without it."""
+        known = [d for d in self.dates if before is None or d < before]
+        folds = [f for f in map(self._fold, known[1:][-VALIDATION_DATES:]) if f]
+        choice = _one_se_choice([_mean_and_se(list(errors)) for errors in zip(*folds)]) if len(folds) > 1 else 0
+        share, strength = divmod(choice, len(RIDGE_STRENGTHS))
+        return self.fit(before, RIDGE_STRENGTHS[strength]).model(SHARES[share])
+
+
+def train_price_model(train: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineModel:
+    """The price model of all labelled rows in ``train``."""
+    return WalkForward(train).model()
 
 
 def _mean_and_se(values: list[float]) -> tuple[float, float]:
-    if not values:
-        return math.inf, 0.0
     mean = sum(values) / len(values)
-    if len(values) < 2:
-        return mean, 0.0
     var = sum((v - mean) ** 2 for v in values) / (len(values) - 1)
     return mean, math.sqrt(var / len(values))
 
 
 def _one_se_choice(scores: list[tuple[float, float]]) -> int:
-    """Index of the first (simplest) candidate within one standard error of the best."""
+    """Index of the first (most cautious) candidate within one standard error of the best."""
     best = min(range(len(scores)), key=lambda i: scores[i][0])
     limit = scores[best][0] + scores[best][1]
     return next(i for i, (mean, _) in enumerate(scores) if mean <= limit)

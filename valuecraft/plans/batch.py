@@ -8,6 +8,9 @@ content, and return the stored table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from valuecraft.operators import features as feat
 from valuecraft.operators import filings, model as mdl, prices, quote_stats, screens, signals
 from valuecraft.plans.context import Landing
 from valuecraft.sources import frames, quotes
-from valuecraft.sources.store import replace_table, workspace, write_and_read
+from valuecraft.sources.store import exists, replace_table, workspace, write_and_read
 
 
 def _ctx(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> Landing:
@@ -32,13 +35,15 @@ def ingest_fact_frames(spark: SparkSession, root: str) -> DataFrame:
     the same landing rewrites identical content.
     """
     L = _ctx(spark, root)
-    replace_table(frames.unreadable_copies(L.frame_files), workspace(spark, root, "quarantine", "frames"))
-    return write_and_read(spark, L.facts.select(*frames.FACT_COLUMNS), workspace(spark, root, "facts"))
+    copies = write_and_read(spark, L.copies, workspace(spark, root, "parsed_frames"))  # parsed once for both
+    replace_table(frames.unreadable_copies(copies), workspace(spark, root, "quarantine", "frames"))
+    facts = frames.explode_facts(frames.latest_readable(copies))
+    return write_and_read(spark, facts.select(*frames.FACT_COLUMNS), workspace(spark, root, "facts"))
 
 
 def unreadable_frames(spark: SparkSession, root: str) -> DataFrame:
     """Every landed frame copy that cannot be read, with the reason and recovery state."""
-    return frames.unreadable_copies(_ctx(spark, root).frame_files)
+    return frames.unreadable_copies(_ctx(spark, root).copies)
 
 
 def select_concept_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +113,8 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
     grid = L.directory.select("ticker", "cik").distinct().select("ticker", "cik", years)
     reporting = L.selected.select("cik", "cy").distinct().withColumn("r", F.lit(1))
     complete = L.financials.select("ticker", "cy").distinct().withColumn("c", F.lit(1))
-    featured = L.features.select("ticker", (F.year("date") - 1).cast("long").alias("cy")).distinct() \
+    january_first = (F.month("date") == 1) & (F.dayofmonth("date") == 1)
+    featured = L.features.filter(january_first).select("ticker", (F.year("date") - 1).cast("long").alias("cy")).distinct() \
         .withColumn("f", F.lit(1))
     j = (grid.join(reporting, ["cik", "cy"], "left").join(complete, ["ticker", "cy"], "left")
          .join(featured, ["ticker", "cy"], "left"))
@@ -191,9 +197,11 @@ def financials_csv_export(spark: SparkSession, root: str) -> DataFrame:
             cols.append(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c))
     text = f.select(*cols)
     path = workspace(spark, root, "export", "financials")
-    replace_table(text, path, fmt="csv", header=True, emptyValue="", nullValue="")
+    # quotes inside a name are doubled, and spaces around it are kept
+    form = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    replace_table(text, path, fmt="csv", emptyValue="", nullValue="", **form)
     schema = ", ".join(f"{c} string" for c in filings.FINANCIALS_COLUMNS)
-    back = spark.read.option("header", True).schema(schema).csv(path)
+    back = spark.read.options(multiLine=True, **form).schema(schema).csv(path)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in filings.FINANCIALS_COLUMNS])
 
 
@@ -229,19 +237,9 @@ def dcf_valuation(spark: SparkSession, root: str) -> DataFrame:
     return feat.dcf_valuation(L.fundamental_growth, L.price_growth, L.settings)
 
 
-def store_features(spark: SparkSession, root: str, L: Landing | None = None) -> DataFrame:
-    L = L or _ctx(spark, root)
-    ordered = feat.ordered_for_storage(L.features).to(_feature_schema(spark))
-    return write_and_read(spark, ordered, workspace(spark, root, "features"))
-
-
-def _feature_schema(spark: SparkSession):
-    return spark.createDataFrame([], feat.FEATURE_DDL).schema
-
-
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The 19-column feature table, stored ordered by date then ticker."""
-    return store_features(spark, root)
+    return _ctx(spark, root).features
 
 
 def train_split(spark: SparkSession, root: str) -> DataFrame:
@@ -259,22 +257,17 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- model
-def _stored_features(spark: SparkSession, root: str, L: Landing | None = None) -> DataFrame:
-    """The feature table, stored once per job so model fits read a short lineage."""
-    return store_features(spark, root, L)
-
+def fit_and_save_model(spark: SparkSession, root: str, L: Landing | None = None):
+    """The price model and the stored features of ``root``.
 
-def fit_and_save_model(spark: SparkSession, root: str, features: DataFrame | None = None,
-                       L: Landing | None = None):
-    """Train on the stored features of ``root`` and save the model, replacing any earlier one.
-
-    Pass the job's ``Landing`` so the stages it already built are reused.
+    The model is trained and saved once for each state of the landing tables; later
+    calls load it. Pass the job's ``Landing`` so the stages it already built are reused.
     """
-    features = features if features is not None else _stored_features(spark, root, L)
-    train = feat.train_split(features)
-    model = mdl.train_price_model(train)
-    mdl.save_model(model, workspace(spark, root, "model"))
-    return model, features
+    L = L or _ctx(spark, root)
+    features, path = L.features, L.stored_at("model")
+    if not exists(spark, os.path.join(path, "metadata", "_SUCCESS")):
+        mdl.save_model(mdl.train_price_model(feat.train_split(features, L.settings)), path)
+    return mdl.load_model(path), features
 
 
 def train_price_model(spark: SparkSession, root: str) -> DataFrame:
@@ -307,24 +300,16 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     The loop is over the handful of backtest years; every fit and score inside
     it is a distributed Spark job on rows dated strictly before that year.
     """
-    features = _stored_features(spark, root)
-    parts = []
+    features = _ctx(spark, root).features
+    past = mdl.WalkForward(features)
+    forecasts = spark.createDataFrame([], "ticker string, date date, stockprice_future_1yr double, predicted double")
     for year in DEFAULT_SETTINGS.backtest_years:
-        day = F.lit(f"{year}-01-01").cast("date")
-        past = features.filter((F.col("date") < day) & F.col(mdl.LABEL).isNotNull())
-        target = features.filter(F.col("date") == day)
-        if not past.limit(1).count():
-            continue
-        # one fixed ridge strength per year keeps the backtest to one fit per year
-        model = mdl.train_price_model(past, strengths=(10.0,))
-        parts.append(mdl.predict(model, target).select(
-            "ticker", "date", mdl.LABEL, F.col(mdl.PREDICTION).alias("predicted")))
-    if not parts:
-        return spark.createDataFrame([], "ticker string, date date, stockprice_future_1yr double, predicted double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        day = dt.date(year, 1, 1)
+        if past.dates and past.dates[0] < day:
+            target = features.filter(F.col("date") == F.lit(day))
+            forecasts = forecasts.unionByName(mdl.predict(past.model(day), target).select(
+                "ticker", "date", mdl.LABEL, F.col(mdl.PREDICTION).alias("predicted")))
+    return forecasts
 
 
 # ---------------------------------------------------------------- screens

@@ -10,6 +10,7 @@ branch. Everything else runs only at an action.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.operators import features as feat
 from valuecraft.operators import filings, prices
 from valuecraft.sources import frames, landing, quotes
-from valuecraft.sources.store import cut_lineage
+from valuecraft.sources.store import build_once, cut_lineage, landing_state, workspace
 
 
 class Landing:
@@ -60,7 +61,8 @@ class Landing:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return filings.select_concept_facts(self.facts, self.settings)
+        copies = frames.classify_copies(filings.catalogue_frames(self.frame_files))
+        return filings.select_concept_facts(frames.explode_facts(frames.latest_readable(copies)), self.settings)
 
     @cached_property
     def financials(self) -> DataFrame:
@@ -73,7 +75,11 @@ class Landing:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self.bars.filter(F.col("interval") == "1d")
+        return self._interval_bars("1d")
+
+    def _interval_bars(self, interval: str) -> DataFrame:
+        """Bars of one interval, read from its own files only."""
+        return quotes.ingest_bars(self.quote_files.filter(F.col("path").startswith(f"quotes/{interval}/")))
 
     @cached_property
     def universe_prices(self) -> DataFrame:
@@ -81,7 +87,7 @@ class Landing:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return cut_lineage(self.universe_prices.filter(F.col("interval") == "1mo"))
+        return cut_lineage(prices.universe_prices(self._interval_bars("1mo"), self.financials))
 
     @cached_property
     def latest_close(self) -> DataFrame:
@@ -110,8 +116,18 @@ class Landing:
 
     @cached_property
     def features(self) -> DataFrame:
-        return feat.feature_table(self.fundamental_growth, self.price_growth,
-                                  self.prior_year_stats, self.settings)
+        """The feature table, stored once for each state of the landing tables."""
+        def build() -> DataFrame:
+            schema = self.spark.createDataFrame([], feat.FEATURE_DDL).schema
+            return feat.ordered_for_storage(feat.feature_table(
+                self.fundamental_growth, self.price_growth, self.prior_year_stats, self.settings)).to(schema)
+        return build_once(self.spark, self.stored_at("features"), build)
+
+    def stored_at(self, name: str) -> str:
+        """Where a result of the present landing tables and settings is kept."""
+        state = landing_state(self.spark, self.root, ("ticker_directory", "frame_files", "quote_files"))
+        settings = hashlib.sha1(f"{self.settings} {self.frame_filter}".encode()).hexdigest()[:8]
+        return workspace(self.spark, self.root, name, f"{state}-{settings}")
 
     @cached_property
     def snapshot(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +50,20 @@ class FactStore:
                               "path string, fetched_at timestamp, readable boolean, batch string")
 
     def ingest(self, copies: DataFrame, batch: str) -> None:
-        """Ingest one batch of landed copies under the label ``batch``.
+        """Ingest one batch of landed copies under a new label that starts with ``batch``.
 
-        Copies already in the log under another batch are skipped. Facts are
-        written for paths whose newest readable copy in this batch is newer
-        than anything stored; the log entry is written last, as the commit.
+        Copies already in the log are skipped unparsed. Facts are written for paths
+        whose newest readable copy in this batch is newer than anything stored. The
+        log entry is written last, as the commit: facts without one do not count.
         """
-        done = self.processed().filter(F.col("batch") != batch)
-        fresh = copies.join(done.select("path", "fetched_at"), ["path", "fetched_at"], "left_anti")
+        done = self.processed().select("path", "fetched_at")
+        fresh = copies.join(done, ["path", "fetched_at"], "left_anti")
+        if fresh.isEmpty():
+            return
+        batch = f"{batch}-{time.time_ns()}"
         classified = frames.classify_copies(fresh)
         chosen = frames.latest_readable(classified)
-        stored = self.processed().filter(F.col("readable") & (F.col("batch") != batch)) \
+        stored = self.processed().filter("readable") \
             .groupBy("path").agg(F.max("fetched_at").alias("stored_at"))
         newer = chosen.join(stored, "path", "left").filter(
             F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))).drop("stored_at")
@@ -70,7 +74,8 @@ class FactStore:
 
     def current(self) -> DataFrame:
         """Facts of each path's newest stored copy."""
-        facts = _read_or_empty(self.spark, self.facts_path, FACT_SCHEMA + ", batch string")
+        facts = _read_or_empty(self.spark, self.facts_path, FACT_SCHEMA + ", batch string") \
+            .join(self.processed().select("batch").distinct(), "batch", "left_semi")
         newest = facts.groupBy("path").agg(F.max("fetched_at").alias("newest"))
         return facts.join(newest, "path").filter(F.col("fetched_at") == F.col("newest")) \
             .select(*frames.FACT_COLUMNS).dropDuplicates(["path", "pos"])
@@ -99,8 +104,10 @@ class BarStore:
         return _read_or_empty(self.spark, self.log_path, "path string, batch string")
 
     def ingest(self, lines: DataFrame, batch: str) -> None:
-        done = self.processed().filter(F.col("batch") != batch).select("path")
-        fresh = lines.join(done, "path", "left_anti")
+        fresh = lines.join(self.processed().select("path"), "path", "left_anti")
+        if fresh.isEmpty():
+            return
+        batch = f"{batch}-{time.time_ns()}"  # of its own, so a stopped run's bars never count
         bars = quotes.ingest_bars(fresh)
         bars.write.mode("overwrite").parquet(os.path.join(self.bars_path, f"batch={batch}"))
         fresh.select("path").distinct().withColumn("batch", F.lit(batch)) \
@@ -108,7 +115,7 @@ class BarStore:
 
     def current(self) -> DataFrame:
         bars = _read_or_empty(self.spark, self.bars_path, BAR_SCHEMA + ", batch string")
-        return bars.select(*quotes.BAR_COLUMNS)
+        return bars.join(self.processed().select("batch").distinct(), "batch", "left_semi").select(*quotes.BAR_COLUMNS)
 
 
 def symbol_batch(path_col: str = "path") -> Column:
@@ -137,7 +144,8 @@ def merge_financials(spark: SparkSession, root: str) -> DataFrame:
     split = F.lit(DEFAULT_SETTINGS.batch_split).cast("timestamp")
     path = workspace(spark, root, "merge", "financials")
     old_built = Landing(spark, root, frame_filter=F.col("fetched_at") < split).financials
-    old = write_and_read(spark, old_built, path, ["cy"])
+    replace_table(old_built, path, ["cy"])
+    old = spark.read.schema(old_built.schema).parquet(path)
     new = write_and_read(spark, Landing(spark, root).financials,
                          workspace(spark, root, "merge", "staged"), ["cy"])
     changes = write_and_read(spark, filings.financials_changes(old, new),
@@ -151,11 +159,5 @@ def merge_financials(spark: SparkSession, root: str) -> DataFrame:
         replace_table(new, path, ["cy"])
         return changes
     rewrite = new.join(touched, "cy", "left_semi")
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        rewrite.write.mode("overwrite").partitionBy("cy").parquet(path)
-    finally:
-        spark.conf.set(conf, before)
+    rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cy").parquet(path)
     return changes

@@ -30,8 +30,8 @@ def build(spark: SparkSession, root: str, out: str, settings: Settings = DEFAULT
     landed_quotes = landing.quote_files(spark, root)
 
     # filings
-    copies = frames.classify_copies(landed_frames)
-    replace_table(frames.unreadable_copies(landed_frames), at("quarantine_frames"))
+    copies = write_and_read(spark, frames.classify_copies(landed_frames), at("parsed_frames"))
+    replace_table(frames.unreadable_copies(copies), at("quarantine_frames"))
     facts = write_and_read(spark, frames.explode_facts(frames.latest_readable(copies))
                            .select(*frames.FACT_COLUMNS), at("facts"))
     selected = filings.select_concept_facts(facts, settings)

@@ -93,14 +93,14 @@ def ingest_facts(frame_files: DataFrame) -> DataFrame:
     return explode_facts(latest_readable(classify_copies(frame_files)))
 
 
-def unreadable_copies(frame_files: DataFrame) -> DataFrame:
+def unreadable_copies(copies: DataFrame) -> DataFrame:
     """Every distinct unreadable (path, fetched_at) with its reason.
 
     ``recovered``: the path has a readable copy at any time; ``latest``: no copy
     of the path has a later ``fetched_at``. Per-path facts are aggregated first
     and joined back, so no window holds a path's copies in one task.
     """
-    copies = classify_copies(frame_files).select("path", "fetched_at", "reason", "readable")
+    copies = copies.select("path", "fetched_at", "reason", "readable")
     per_path = copies.groupBy("path").agg(
         F.max(F.col("readable").cast("int")).alias("any_readable"),
         F.max("fetched_at").alias("last_fetch"),

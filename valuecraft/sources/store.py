@@ -13,6 +13,8 @@ import hashlib
 import os
 import re
 import tempfile
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +45,16 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its full name there, whatever folder a job starts in."""
+    short = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = short.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(short)
+
+
 def workspace(spark: SparkSession, landing: str, *parts: str) -> str:
     """Folder for outputs derived from the landing folder ``landing``."""
-    key = os.path.abspath(landing).rstrip("/")
+    key = _hadoop_path(spark, landing)[1].toString().rstrip("/")
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     tail = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(key))[-40:]
     return os.path.join(shared_root(spark), "valuecraft", f"{tail}-{digest}", *parts)
@@ -57,7 +66,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
     A rerun with the same input rewrites the same rows, so the table ends the same.
     """
-    writer = df.write.mode("overwrite").format(fmt).options(**options)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -65,13 +74,34 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back.
+    """Store ``df`` as a new version of the table at ``path`` and return it read back.
 
-    Reading back cuts the lineage: later stages and retries start from the
-    stored table instead of recomputing the whole chain.
+    Reading back cuts the lineage: later stages and retries start from the stored
+    table instead of recomputing the whole chain. Earlier versions stay, so a
+    DataFrame that an earlier run returned still reads.
     """
-    replace_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    version = os.path.join(path, f"version-{time.time_ns()}")
+    replace_table(df, version, partition_by)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def landing_state(spark: SparkSession, landing: str, tables: tuple[str, ...]) -> str:
+    """A short text that changes whenever a file of these landing tables does."""
+    found = []
+    for table in tables:
+        fs, path = _hadoop_path(spark, os.path.join(landing, f"{table}.parquet"))
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
+def build_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built and stored first if no finished one is there."""
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
+        replace_table(build(), path)
+    return spark.read.parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -86,7 +116,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    fs, full = _hadoop_path(spark, path)
+    return fs.exists(full)
