@@ -25,7 +25,7 @@ from valuecraft.llm.units import UnitCache
 #: Split pattern of the rank file's vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = np.int64(2**62)
-CELLS_AT_ONCE = 1 << 22
+CELLS_AT_ONCE = 1 << 19
 
 
 class Vocabulary:
@@ -51,9 +51,14 @@ class Vocabulary:
         return np.where(self.pairs[at] == pair, self.ranks[at], NEVER)
 
     def _encode_units(self, units: list[str]) -> list[bytes]:
-        split = [self.split(u) for u in units]
-        ids = self.merge({p.encode("utf-8", "surrogatepass") for pieces in split for p in pieces})
-        return [b"".join(ids[p.encode("utf-8", "surrogatepass")] for p in pieces) for pieces in split]
+        whole, parts = {}, {}
+        for u in units:  # a space and letters are one match of the pattern
+            if u[:1] == " " and u[1:].isalpha():
+                whole[u] = u.encode()
+            else:
+                parts[u] = [p.encode("utf-8", "surrogatepass") for p in self.split(u)]
+        ids = self.merge(set(whole.values()).union(*parts.values()))
+        return [ids[whole[u]] if u in whole else b"".join([ids[p] for p in parts[u]]) for u in units]
 
     def merge(self, pieces: set[bytes]) -> dict[bytes, bytes]:
         """The ids of every piece, as little-endian 32-bit integers."""
@@ -101,7 +106,9 @@ class Vocabulary:
             has = left >= 0
             self._update(tree, token, row[has], left[has], at[has], width)
             row = row[tree[row, 1] < NEVER]
-        return [t[t >= 0].astype("<u4").tobytes() for t in token]
+        kept = token >= 0
+        data, ends = token[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _update(self, tree, token, row, at, right, width) -> None:
         """Sets the leaves of the pairs (at, right), then their parents up to the root."""
