@@ -78,10 +78,11 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, steps: int = 200,
     """
     n_grades = int(grades.max(initial=1)) + 1
     at = np.concatenate(found)
-    row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    row = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
     enough = np.bincount(at, minlength=BUCKETS)[at] >= min_documents
     row = row[enough]
-    used, at = np.unique(at[enough], return_inverse=True)
+    used = np.unique(at[enough])
+    at = np.searchsorted(used, at[enough]).astype(np.int32)
     top = grades[row] == n_grades - 1
     with_top = np.bincount(at[top], minlength=len(used)) + 1
     with_rest = np.bincount(at[~top], minlength=len(used)) + 1
@@ -114,7 +115,7 @@ def fit_grades(found: list[np.ndarray], grades: np.ndarray, steps: int = 200,
     return GradeModel(weights, np.cumsum(np.concatenate((cuts[:1], np.exp(cuts[1:])))))
 
 
-def train_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = 12_000) -> GradeModel:
+def train_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = 8_000) -> GradeModel:
     """Fits the model to at most ``max_rated`` rated documents, chosen by a hash of their id.
 
     ``ratings`` has ``doc_id`` and ``grade`` from 0 up; rows with a null grade and

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-MAX_CACHED = 1_000_000
+MAX_CACHED = 700_000
 CHARS_AT_ONCE = 4_000_000
 
 # How a unit is written in the cache: a word that follows a space stands for itself,
