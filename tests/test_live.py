@@ -4,6 +4,8 @@ from the same quotes."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import compare_rows, spark_rows
@@ -37,12 +39,30 @@ def test_live_reprice_uses_latest_quote(spark, tiny):
         assert bool(r["in_screen"]) == want_flag
 
 
-def test_screen_alert_is_first_screening_quote(spark, tiny):
-    alerts = {r["ticker"]: r for r in live.live_screen_alerts(spark, tiny).collect()}
-    quotes = live.dedup_live_quotes(spark, tiny).collect()
-    repriced = {r["ticker"]: r for r in batch.reprice_snapshot(spark, tiny).collect()}
-    for ticker, a in alerts.items():
-        assert S.screen_low <= a["mrkt_intrinsic_ratio"] <= S.margin
-        assert a["ticker"] in repriced
-        mine = [q for q in quotes if q["symbol"] == ticker and q["price"] is not None and q["price"] > 0]
-        assert any(q["quote_id"] == a["quote_id"] for q in mine)
+def test_screen_alert_is_earliest_screening_quote(spark, tiny):
+    alerts = {r["ticker"]: r["quote_id"] for r in live.live_screen_alerts(spark, tiny).collect()}
+    companies = {r["ticker"]: r for r in batch.reprice_snapshot(spark, tiny).collect()}
+    want = {}
+    for q in sorted(live.dedup_live_quotes(spark, tiny).collect(), key=lambda q: (q["quote_time"], q["quote_id"])):
+        c = companies.get(q["symbol"])
+        known = c and c["shares"] is not None and c["intrinsic_val"] is not None
+        if known and q["symbol"] not in want and q["price"] and q["price"] > 0:
+            value = float(c["intrinsic_val"])  # without a positive value the ratio is 0
+            ratio = round(c["shares"] * round(q["price"], 2) / value, 4) if value > 0 else 0
+            if S.screen_low <= ratio <= S.margin:
+                want[q["symbol"]] = q["quote_id"]
+    assert alerts == want
+
+
+def test_new_companies_count_without_a_new_quote(spark, tiny, tmp_path):
+    """The directory first lacks half of its companies."""
+    for table in ("frame_files", "quote_files", "live_quotes"):
+        os.symlink(os.path.join(tiny, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    directory = spark.read.parquet(os.path.join(tiny, "ticker_directory.parquet"))
+    half, root = str(tmp_path / "ticker_directory.parquet"), str(tmp_path)
+    directory.filter("rank % 2 = 0").write.parquet(half)
+    before = live.live_reprice_stream(spark, root).count()
+    directory.filter("rank % 2 = 1").write.mode("append").parquet(half)
+    assert not compare_rows(_rows(live.live_reprice_stream(spark, root)), _rows(live.live_reprice_stream(spark, tiny)))
+    assert live.live_reprice_stream(spark, root).count() > before
+    assert not compare_rows(_rows(live.live_screen_alerts(spark, root)), _rows(live.live_screen_alerts(spark, tiny)))

@@ -341,6 +341,11 @@ def screen_turnover(spark: SparkSession, root: str) -> DataFrame:
     return screens.screen_turnover(_ctx(spark, root).features)
 
 
+def dcf_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's DCF value, market cap and their ratio on every feature date."""
+    return _ctx(spark, root).features.select("ticker", "date", "intrinsic_val", "mrkt_cap", "mrkt_intrinsic_ratio")
+
+
 def ranking_history(spark: SparkSession, root: str) -> DataFrame:
     """Market-cap ranking and share of total on every feature date."""
     return screens.ranking_history(_ctx(spark, root).features)
