@@ -15,8 +15,9 @@ their forecast.
 Ridge strength and share are chosen by walk-forward validation: for each of the last
 few training dates, fit on the earlier dates and score that date. The choice follows
 the one-standard-error rule: the most cautious candidate whose mean fold error is
-within one standard error of the best one wins. Share prices are noisy, so this often
-is a forecast close to no change.
+within one standard error of the best one wins. An error estimated from so few folds is
+itself uncertain, so it is widened as Student's t distribution asks. Share prices are
+noisy, so the winner often is a forecast close to no change.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ TICKER_COLUMNS = 256
 RIDGE_STRENGTHS = (1000.0, 100.0, 10.0)
 SHARES = (0.0, 0.1, 0.25, 0.5, 1.0)
 VALIDATION_DATES = 4
+#: How many estimated standard errors cover what one true one does, by number of folds:
+#: the 84.1% points of Student's t distribution.
+STANDARD_ERRORS = {2: 1.84, 3: 1.32, 4: 1.20}
 
 
 def _inputs() -> list:
@@ -148,9 +152,10 @@ def train_price_model(train: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 
 
 def _mean_and_se(values: list[float]) -> tuple[float, float]:
+    """The mean and its standard error, widened for the number of values."""
     mean = sum(values) / len(values)
     var = sum((v - mean) ** 2 for v in values) / (len(values) - 1)
-    return mean, math.sqrt(var / len(values))
+    return mean, STANDARD_ERRORS[len(values)] * math.sqrt(var / len(values))
 
 
 def _one_se_choice(scores: list[tuple[float, float]]) -> int:
