@@ -1,18 +1,19 @@
 """Rankings, value screens and their history over the feature table.
 
-The feature table has one row per company and January, so a date's group is
-bounded by the number of listed companies, not by the volume of filings or
-quotes; per-date windows therefore stay small however large the landing grows.
+Positions within a date are counted over ranges of rows: each range is numbered
+on its own and starts after the rows of the ranges before it. No task holds all
+companies of a date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.functions.valuation import clamp_value, dcf_raw, implied_growth, implied_rate
 from valuecraft.functions.numeric import round_half_away
+from valuecraft.sources.store import cut_lineage
 
 
 def in_screen(ratio_col: str = "mrkt_intrinsic_ratio", settings: Settings = DEFAULT_SETTINGS):
@@ -21,22 +22,38 @@ def in_screen(ratio_col: str = "mrkt_intrinsic_ratio", settings: Settings = DEFA
     return F.coalesce(r.between(settings.screen_low, settings.margin), F.lit(False))
 
 
-def _by_cap(partition: str = "date"):
-    return Window.partitionBy(partition).orderBy(F.col("mrkt_cap").desc_nulls_last(), F.col("ticker").asc())
+def _numbered(rows: DataFrame, *order: Column, ties: bool = False) -> DataFrame:
+    """``rows`` with ``position``, from 1 within each ``date`` (never NULL) in the given order.
+
+    With ``ties``, rows of equal order share the first position among them. Equal
+    rows always fall into the same range, and ranges follow the order.
+    """
+    ranges = cut_lineage(rows.repartitionByRange("date", *order).withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("date").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("date", "range").agg(F.count("*").alias("n")).select(
+        "date", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    place = (F.rank() if ties else F.row_number()).over(Window.partitionBy("date", "range").orderBy(*order))
+    return (ranges.withColumn("place", place).join(starts, ["date", "range"])
+            .select(*rows.columns, (F.col("start") + F.col("place")).alias("position")))
+
+
+def _by_cap(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``position`` within the date, the largest market cap first."""
+    return _numbered(rows, F.col("mrkt_cap").desc_nulls_last(), F.col("ticker").asc())
 
 
 def ranked_tickers(features: DataFrame, as_of=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Tickers of the snapshot date by market cap, largest first, numbered from 1."""
     day = features.filter(F.col("date") == F.lit(as_of or settings.snapshot_date))
     distinct = day.select("date", "ticker", "mrkt_cap").distinct()
-    return distinct.select("ticker", "mrkt_cap", F.row_number().over(_by_cap()).cast("long").alias("position"))
+    return _by_cap(distinct).select("ticker", "mrkt_cap", "position")
 
 
 def undervalued_screen(features: DataFrame, as_of=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Snapshot tickers whose ratio lies in [0, margin], largest market cap first."""
     day = features.filter((F.col("date") == F.lit(as_of or settings.snapshot_date)) & in_screen(settings=settings))
     distinct = day.select("date", "ticker", "mrkt_cap").distinct()
-    return distinct.select("ticker", "mrkt_cap", F.row_number().over(_by_cap()).cast("long").alias("position"))
+    return _by_cap(distinct).select("ticker", "mrkt_cap", "position")
 
 
 def snapshot_lookup(features: DataFrame, tickers: DataFrame, as_of=None,
@@ -50,8 +67,7 @@ def screen_history(features: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     """The undervalued screen on every feature date, numbered within the date."""
     rows = features.filter(in_screen(settings=settings)).select(
         "date", "ticker", "mrkt_cap", "mrkt_intrinsic_ratio").dropDuplicates(["date", "ticker", "mrkt_cap"])
-    return rows.select("date", "ticker", "mrkt_cap", "mrkt_intrinsic_ratio",
-                       F.row_number().over(_by_cap()).cast("long").alias("position"))
+    return _by_cap(rows)
 
 
 def screen_turnover(features: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -79,14 +95,10 @@ def screen_turnover(features: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 
 def ranking_history(features: DataFrame) -> DataFrame:
     """Every feature row ranked by market cap within its date, with its share of the date's total."""
-    total = F.sum("mrkt_cap").over(Window.partitionBy("date"))
-    share = F.when(F.col("mrkt_cap").isNull() | (total == 0) | total.isNull(), F.lit(None).cast("double")) \
-        .otherwise(F.col("mrkt_cap") / total)
-    return features.select(
-        "date", "ticker", "mrkt_cap",
-        F.row_number().over(_by_cap()).cast("long").alias("position"),
-        share.alias("cap_share"),
-    )
+    ranked = _by_cap(features.select("date", "ticker", "mrkt_cap"))
+    totals = features.groupBy("date").agg(F.sum("mrkt_cap").alias("total"))
+    share = F.when(F.col("total") != 0, F.col("mrkt_cap") / F.col("total"))
+    return ranked.join(totals, "date").select("date", "ticker", "mrkt_cap", "position", share.alias("cap_share"))
 
 
 def forward_returns(features: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -113,10 +125,11 @@ def screen_backtest(returns: DataFrame) -> DataFrame:
 
 def ratio_percentile_rank(features: DataFrame) -> DataFrame:
     """Each ratio's percentile rank (r - 1)/(n - 1) among its date; 0 when alone."""
-    rows = features.filter(F.col("mrkt_intrinsic_ratio").isNotNull())
-    w = Window.partitionBy("date").orderBy("mrkt_intrinsic_ratio")
-    return rows.select("date", "ticker", "mrkt_intrinsic_ratio",
-                       F.percent_rank().over(w).alias("pct"))
+    rows = features.filter(F.col("mrkt_intrinsic_ratio").isNotNull()).select("date", "ticker", "mrkt_intrinsic_ratio")
+    ranked = _numbered(rows, F.col("mrkt_intrinsic_ratio"), ties=True)
+    sizes = rows.groupBy("date").agg(F.count("*").alias("n"))
+    pct = F.when(F.col("n") > 1, (F.col("position") - 1) / (F.col("n") - 1)).otherwise(0.0)
+    return ranked.join(sizes, "date").select("date", "ticker", "mrkt_intrinsic_ratio", pct.alias("pct"))
 
 
 def approx_ratio_quantiles(features: DataFrame, accuracy: int = 10000) -> DataFrame:
