@@ -74,6 +74,9 @@ def ticker_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frame_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents. The session is set to read JSON objects that repeat a key, with
+    the last value of that key; by default Spark takes such a document for malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, root, "frame_files")
 
 
