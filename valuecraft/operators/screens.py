@@ -46,14 +46,14 @@ def ranked_tickers(features: DataFrame, as_of=None, settings: Settings = DEFAULT
     """Tickers of the snapshot date by market cap, largest first, numbered from 1."""
     day = features.filter(F.col("date") == F.lit(as_of or settings.snapshot_date))
     distinct = day.select("date", "ticker", "mrkt_cap").distinct()
-    return _by_cap(distinct).select("ticker", "mrkt_cap", "position")
+    return _by_cap(distinct).select("ticker", "mrkt_cap", "position").orderBy("position")
 
 
 def undervalued_screen(features: DataFrame, as_of=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Snapshot tickers whose ratio lies in [0, margin], largest market cap first."""
     day = features.filter((F.col("date") == F.lit(as_of or settings.snapshot_date)) & in_screen(settings=settings))
     distinct = day.select("date", "ticker", "mrkt_cap").distinct()
-    return _by_cap(distinct).select("ticker", "mrkt_cap", "position")
+    return _by_cap(distinct).select("ticker", "mrkt_cap", "position").orderBy("position")
 
 
 def snapshot_lookup(features: DataFrame, tickers: DataFrame, as_of=None,
