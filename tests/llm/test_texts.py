@@ -112,6 +112,14 @@ def test_near_copies_equal_all_pairs(docs, empty):
     assert shingles.group_near_copies(empty).count() == 0
 
 
+def test_one_of_each_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(words(40, i)) for i in range(50, 54))
+    rows = [(5, a), (5, a), (3, a), (None, b), (None, b), (7, c), (7, a), (8, d), (None, d), (9, None), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in shingles.keep_one_of_each(spark, table, "").collect()]
+    assert Counter(got) == Counter([(3, a), (None, b), (7, c), (8, d), (9, None), (9, None)])
+
+
 def test_large_family_is_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(shingles, "TILE_ROWS", 6)
     base = words(200, 9)

@@ -179,6 +179,16 @@ def grouped_documents(spark, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the copies: of each group, the smallest ``doc_id`` stays."""
-    copies = group_near_copies(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without the copies: of each group, one row with the smallest ``doc_id`` stays.
+
+    Ids may repeat or be null, as every row is told apart by a number of its own.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = group_near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    later = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row"), "component_id"), "later")
+    members = later.union(later.select("component_id", "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = (members.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id")
+            .agg(first.alias("first")).select("first.row"))
+    copies = stored(members.select("row").join(kept, "row", "left_anti"), "copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
