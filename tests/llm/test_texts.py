@@ -145,6 +145,11 @@ def test_packing_places_every_id_once_without_padding(docs, empty):
     assert packing.pack_documents(empty, os.path.join(TOKENIZERS, "byte_bpe_50k.json")).count() == 0
 
 
+def test_packed_texts_hold_their_ids(spark, docs):
+    got = packing.pack_texts(spark, docs, "").collect()
+    assert got and all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in got)
+
+
 def test_bpe_equals_the_public_encoder_and_decodes_back(docs, empty):
     import tiktoken
 

@@ -121,11 +121,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_i
         (place * F.col("length")).alias("offset"), *(["ids"] if keep_ids else []))
 
 
+def _tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(spark, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_texts(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), sf_dir)
+    """Where every piece of all documents lies in sequences of 2,048 tokens."""
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), _tokenizer_path(), keep_ids=False)
 
 
 def pack_texts(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` packed with the tokenizer in the folder ``TOKENIZER_DIR``."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep_ids=False)
+    """``docs`` packed with the tokenizer in the folder ``TOKENIZER_DIR``, with the token ids."""
+    return pack_documents(docs, _tokenizer_path())
