@@ -7,10 +7,12 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from valuecraft.llm import main_text, url_rules, vectors, warc
 from valuecraft.llm.components import connected_components
+from valuecraft.llm.html_blocks import split_blocks
 from valuecraft.llm.tables import new_folder
 
 
@@ -59,6 +61,18 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [got[i] for i in range(4)] == [want, want, "", ""] and len(got) == 6
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<div><p>a <video src=x> b<p>c</div><p>d", ["a", "b", "c", "d"]),
+    ("<p>a <select><option>x<option>y</select> b<p>c", ["a", "b", "c"]),
+    ("<p>a <svg><svg><text>x</text></svg>y</svg>b<p>c", ["a b", "c"]),
+    ("<p>a<object>x<p>y</p>z</object><p>c</p><noscript>d", ["a", "c", "d"]),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", ["so x=2 holds"]),
+    ("<div><audio>a</div><div>b<audio>x</audio></div>", ["a", "b"]),
+])
+def test_only_closed_elements_hide_their_text(page, want):
+    assert [b.text for b in split_blocks(page)] == want
+
+
 def test_vector_links_equal_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.standard_normal((60, 32))

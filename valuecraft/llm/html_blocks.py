@@ -11,8 +11,10 @@ TAG = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
 
-#: Elements whose content is not text of the page.
-SKIPPED = frozenset("script style template noscript iframe object svg math select textarea title audio video canvas".split())
+#: Elements that hold no markup, and whose content is not text of the page.
+SKIPPED = frozenset("script style iframe textarea title".split())
+#: Elements with markup in them that is not text of the page either.
+HIDDEN = frozenset("template noscript object svg select audio video canvas".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure "
@@ -22,6 +24,17 @@ BLOCKS = frozenset(
 ALIKE = {"li": "li", "dt": "d", "dd": "d", "td": "t", "th": "t", "tr": "tr", "option": "option"}
 
 
+class Opened(NamedTuple):
+    """What had been read when a hidden element began."""
+
+    name: str
+    depth: int
+    blocks: int
+    parts: int
+    linked: int
+    in_link: bool
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
@@ -34,20 +47,33 @@ def split_blocks(page: str) -> list[Block]:
     Character references are decoded and white space becomes single spaces. A block's
     ``path`` names the elements around it, outermost first, each with the words of its
     class, id and role. ``linked`` counts the characters of the block inside links.
-    Unclosed and misplaced tags are tolerated.
+    Unclosed and misplaced tags are tolerated: a hidden element that does not end
+    before its parent counts as empty, so the text after it stays.
     """
     found: list[Block] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
+    hidden: list[Opened] = []
     linked, in_link, at = 0, False, 0
 
-    def end_block() -> None:
-        nonlocal linked
-        if parts:
-            text = " ".join(html.unescape("".join(parts)).split())
+    def add_block(some: list[str], linked: int) -> None:
+        if some:
+            text = " ".join(html.unescape("".join(some)).split())
             if text:
                 found.append(Block(tuple(d for _, d in stack), text, min(linked, len(text))))
-            parts.clear()
+
+    def end_block() -> None:
+        nonlocal linked
+        start, before, i = 0, 0, len(hidden)
+        while i and hidden[i - 1].parts:
+            i -= 1
+        for k in range(i, len(hidden)):  # text before a hidden element stays apart from what is in it
+            h = hidden[k]
+            add_block(parts[start:h.parts], h.linked - before)
+            start, before = h.parts, h.linked
+            hidden[k] = h._replace(blocks=len(found), parts=0, linked=0)
+        add_block(parts[start:] if start else parts, linked - before)
+        parts.clear()
         linked = 0
 
     while True:
@@ -67,6 +93,15 @@ def split_blocks(page: str) -> list[Block]:
             if not attributes.endswith("/"):
                 end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
+        elif name in HIDDEN:
+            if not closing:
+                if not attributes.endswith("/"):
+                    hidden.append(Opened(name, len(stack), len(found), len(parts), linked, in_link))
+            elif any(h.name == name for h in hidden):
+                while (h := hidden.pop()).name != name:
+                    pass
+                del stack[h.depth:], found[h.blocks:], parts[h.parts:]
+                linked, in_link = h.linked, h.in_link
         elif name == "a":
             in_link = not closing
         elif name == "br":
@@ -78,8 +113,10 @@ def split_blocks(page: str) -> list[Block]:
                 if any(n == name for n, _ in stack):
                     while stack.pop()[0] != name:
                         pass
+                    while hidden and hidden[-1].depth > len(stack):
+                        hidden.pop()
             elif name != "hr":
-                if stack and (stack[-1][0] == "p" or name in ALIKE and ALIKE[name] == ALIKE.get(stack[-1][0])):
+                if len(stack) > (hidden[-1].depth if hidden else 0) and (stack[-1][0] == "p" or name in ALIKE and ALIKE[name] == ALIKE.get(stack[-1][0])):
                     stack.pop()
                 words = WORD.findall(" ".join("".join(v) for v in NAMES.findall(attributes)).lower()) if attributes else []
                 stack.append((name, " ".join([name, *words])))
