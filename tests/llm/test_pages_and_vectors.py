@@ -99,6 +99,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert vectors.group_near_vectors(table.filter("false")).count() == 0
 
 
+@pytest.mark.parametrize("dim, rows", [(64, 600_000), (64, 20_000_000), (3, 1000), (16, 60_000)])
+def test_near_vectors_share_a_filter_in_tables_of_any_size(dim, rows):
+    a, b = np.random.default_rng(7).standard_normal((2, 500, dim))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    apart = np.ones(500, bool)
+    for code in vectors.cap_filters(dim, rows, 0.93):
+        of_a, of_b = code.scores(a), code.scores(b)
+        for i in np.flatnonzero(apart):
+            apart[i] = not np.intersect1d(code.decode([s[i] for s in of_a]), code.decode([s[i] for s in of_b])).size
+    assert apart.sum() <= 5
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 199), (199, 200)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

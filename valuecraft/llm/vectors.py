@@ -4,10 +4,10 @@ A filter is a direction; it keeps the vectors that lean towards it by more than
 threshold. The directions form a product code: a randomly rotated vector is cut
 into blocks, each block has its own random directions, and every combination of
 one direction per block is a filter. The filters that a vector passes are then
-decoded from the blocks' scores, without a look at the millions it fails. Six such
-codes are used, each with its own rotation, because a vector may pass few filters
-of any one. Vectors that share a filter may match; tiles of them are compared
-exactly.
+decoded from the blocks' scores, without a look at the millions it fails. A vector
+may pass few filters of any one code, so several are used, each with its own
+rotation: as many as it takes for random pairs at the least similarity to meet.
+Vectors that share a filter may match; tiles of them are compared exactly.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from valuecraft.llm.components import connected_components
 from valuecraft.llm.tables import stored
 from valuecraft.llm.tiles import families, tiles
 
-CODES = 6
-FILTERS_PER_CODE = 20
-FILTERS_PER_ROW = 1000
-MAX_DIRECTIONS = 8192
+FILTERS_PER_CODE = 10
+FILTERS_PER_ROW = 3000
+MAX_DIRECTIONS = 16384
+TRIAL_PAIRS, TRIAL_MISSES = 1000, 2
 TILE_ROWS = 500
 
 
@@ -36,16 +36,20 @@ class CapFilters:
 
     The number of filters follows the number of vectors, so chance meetings per
     vector stay as rare in a larger table. The threshold is set so that a random
-    vector passes 20 filters on average.
+    vector passes 10 filters on average. With few components there are fewer filters,
+    as those narrower than the angle of ``min_cosine`` would part vectors that match.
     """
 
-    def __init__(self, dim: int, rows: int, seed: int):
+    def __init__(self, dim: int, rows: int, seed: int, min_cosine: float):
         random = np.random.default_rng([dim, seed])
-        filters = max(4096, FILTERS_PER_ROW * rows)
+        at = (np.arange(100_000) + 0.5) / 100_000  # cosines of a random vector with a direction
+        share = (1 - at**2) ** (max(dim - 3, 0) / 2)
+        beyond = np.cumsum(share[::-1])[::-1] / (2 * share.sum())
+        filters = min(FILTERS_PER_ROW * rows, FILTERS_PER_CODE / max(np.interp(min_cosine, at, beyond), 1e-99))
         blocks = 1
-        while filters ** (1 / blocks) > MAX_DIRECTIONS or blocks < min(2, dim):
+        while filters ** (1 / blocks) > MAX_DIRECTIONS or blocks < 3:
             blocks += 1
-        blocks = min(blocks, dim)
+        blocks = min(blocks, max(1, dim // 8))
         count = int(min(MAX_DIRECTIONS, np.ceil(filters ** (1 / blocks))))
         self.rotation = np.linalg.qr(random.standard_normal((dim, dim)))[0]
         self.cuts = np.linspace(0, dim, blocks + 1).astype(int)
@@ -53,9 +57,6 @@ class CapFilters:
         for low, high in zip(self.cuts, self.cuts[1:]):
             d = random.standard_normal((high - low, count))
             self.directions.append((d / np.linalg.norm(d, axis=0) / np.sqrt(blocks)).astype(np.float32))
-        at = (np.arange(100_000) + 0.5) / 100_000  # cosines of a random vector with a direction
-        share = (1 - at**2) ** (max(dim - 3, 0) / 2)
-        beyond = np.cumsum(share[::-1])[::-1] / (2 * share.sum())
         self.threshold = at[np.count_nonzero(beyond * count**blocks > FILTERS_PER_CODE) - 1]
 
     def scores(self, unit: np.ndarray) -> list[np.ndarray]:
@@ -76,10 +77,30 @@ class CapFilters:
             total, number = sums[a, b], number[a] * len(s) + useful[b]
         return number
 
+    def meet(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether row i of ``a`` and row i of ``b`` share a filter, for every i."""
+        of_a, of_b = self.scores(a), self.scores(b)
+        return np.array([np.isin(self.decode([s[i] for s in of_a]), self.decode([s[i] for s in of_b])).any()
+                         for i in range(len(a))], bool)
+
 
 @lru_cache(maxsize=8)
-def cap_filters(dim: int, rows: int) -> list[CapFilters]:
-    return [CapFilters(dim, rows, seed) for seed in range(CODES)]
+def cap_filters(dim: int, rows: int, min_cosine: float) -> list[CapFilters]:
+    """As many codes as let all but 2 of 1,000 random pairs at ``min_cosine`` share a filter."""
+    random = np.random.default_rng(dim)
+    a, b = random.standard_normal((2, TRIAL_PAIRS, dim))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    if dim > 1:
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = min_cosine * a + np.sqrt(1 - min_cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    else:
+        b = a
+    codes: list[CapFilters] = []
+    while len(a) > TRIAL_MISSES:
+        codes.append(CapFilters(dim, rows, len(codes), min_cosine))
+        apart = ~codes[-1].meet(a, b)
+        a, b = a[apart], b[apart]
+    return codes
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -88,14 +109,14 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _passed_filters(rows: int):
+def _passed_filters(rows: int, min_cosine: float):
     def passed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dim, same in batch.groupby(batch["embedding"].map(len)):
                 for i in range(0, len(same), 256):
                     part = same.iloc[i:i + 256]
                     unit = _unit(part["embedding"])
-                    for code, filters in enumerate(cap_filters(dim, rows)):
+                    for code, filters in enumerate(cap_filters(dim, rows, min_cosine)):
                         scores = filters.scores(unit)
                         numbers = [filters.decode([s[k] for s in scores]) for k in range(len(part))]
                         times = [len(n) for n in numbers]
@@ -133,6 +154,8 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFram
     Equal vectors are compared once and counted as often as they occur. ``vec_id``
     must be unique. Only ``vec_id``, ``embedding`` and ``label`` are read.
     """
+    if not 0 < min_cosine <= 1:
+        raise ValueError("min_cosine must be above 0 and at most 1")
     huge = float("inf")
     usable = (F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < huge)))
@@ -143,7 +166,7 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFram
     data = stored(vectors.select(F.col("vec_id").alias("id"), "label", "embedding")
                   .join(first.select("id", "copies"), "id"), "vectors")
     passed = stored(data.select("id", "label", "embedding").mapInPandas(
-        _passed_filters(1 << data.count().bit_length()), "id long, label int, dim int, code int, filter long"), "filters")
+        _passed_filters(1 << data.count().bit_length(), min_cosine), "id long, label int, dim int, code int, filter long"), "filters")
     family = families(passed.select("id", F.xxhash64("label", "dim", "code", "filter").alias("key")))
     placed = tiles(stored(family.withColumn("load", F.lit(1.0)), "families"), F.lit(0), TILE_ROWS)
     compared = stored(placed.join(data.drop("label"), "id").groupBy("tile").applyInPandas(
