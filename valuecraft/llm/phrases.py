@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from valuecraft.llm.tables import ASCII_UPPER, stored
 
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 6_000_000
 MERGED_AT_ONCE_BITS = 8
 WORDS_PER_BUCKET = 500_000
 #: What ends a piece of text becomes a line feed, a tab becomes a space, A-Z become a-z.
