@@ -28,16 +28,19 @@ NEVER = np.int64(2**62)
 CELLS_AT_ONCE = 1 << 19
 
 
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+
+
 class Vocabulary:
-    """Token bytes by id, and the rank of every mergeable pair of ids."""
+    """The rank of every mergeable pair of token ids."""
 
     def __init__(self, path: str):
         import regex
 
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        ranks = _ranks(path)
         self.split = regex.compile(PATTERN).findall
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: rank for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
@@ -126,6 +129,11 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in _ranks(path).items()}
+
+
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole ``text``, per row.
 
@@ -144,7 +152,7 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        token = vocabulary(ranks).tokens.__getitem__
+        token = token_bytes(ranks).__getitem__
         return ids.map(lambda row: b"".join(map(token, row.tolist())))
     return encoded.withColumn("decoded", decode("ids"))
 

@@ -6,8 +6,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-MAX_CACHED = 700_000
-CHARS_AT_ONCE = 4_000_000
+MAX_CACHED = 250_000
+CHARS_AT_ONCE = 2_000_000
 
 # How a unit is written in the cache: a word that follows a space stands for itself,
 # the first word of a text has one space in front, and the units of a text with
@@ -41,8 +41,8 @@ class UnitCache:
     """Encodes texts whose tokens never run across a single space between two words.
 
     That holds for byte-level BPE, whose split pattern starts a new token at such a
-    space. Each distinct unit is encoded once and kept. The cache starts anew when
-    full, so its memory is bounded.
+    space. Each distinct unit is encoded once and kept. A full cache keeps only the
+    units that it has just been asked for again, so its memory is bounded and common words stay.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
@@ -57,7 +57,7 @@ class UnitCache:
             group = [units if spaced.isdisjoint(units) else _careful_units(t) for t, units in zip(texts, group)]
             new = set().union(*group).difference(self.known)
         if len(self.known) + len(new) > MAX_CACHED:
-            self.known, new = {}, set().union(*group)
+            self.known = {u: self.known[u] for u in set().union(*group).difference(new)}
         ordered = list(new)
         self.known.update(zip(ordered, self.encode([_meaning(u) for u in ordered])))
         for units in group:
