@@ -156,7 +156,7 @@ def test_bpe_equals_the_public_encoder_and_decodes_back(docs, empty):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
     v = bpe.vocabulary(path)
     public = tiktoken.Encoding("own", pat_str=bpe.PATTERN, special_tokens={},
-                               mergeable_ranks={token: rank for rank, token in v.tokens.items()})
+                               mergeable_ranks={token: rank for rank, token in bpe.token_bytes(path).items()})
     texts = text_of(docs)
     for r in bpe.decode_ids(bpe.encode_texts(docs, path), path).collect():
         assert r["ids"] == public.encode_ordinary(texts[r["doc_id"]])
