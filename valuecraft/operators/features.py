@@ -180,3 +180,14 @@ def holdout_split(features: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 def snapshot(features: DataFrame, as_of=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     return features.filter(F.col("date") == F.lit(as_of or settings.snapshot_date))
+
+
+def valuation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per (ticker, date) in either feature table: insert, delete, update or same, and both valuations."""
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("ticker", "date", F.struct(*FEATURE_COLUMNS).alias(name))
+    change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+              .when(F.col("old") == F.col("new"), "same").otherwise("update"))
+    return packed(old, "old").join(packed(new, "new"), ["ticker", "date"], "full").select(
+        "ticker", "date", change.alias("change"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("intrinsic_val", "mrkt_intrinsic_ratio") for side in ("old", "new")])

@@ -42,12 +42,14 @@ class FactStore:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
+        self.base = base
         self.facts_path = os.path.join(base, "facts")
-        self.log_path = os.path.join(base, "processed")
+        self.log_path = os.path.join(base, "copies")
 
     def processed(self) -> DataFrame:
+        """Every copy taken in, with the batch that did and why it could not be read, if so."""
         return _read_or_empty(self.spark, self.log_path,
-                              "path string, fetched_at timestamp, readable boolean, batch string")
+                              "path string, fetched_at timestamp, readable boolean, reason string, batch string")
 
     def ingest(self, copies: DataFrame, batch: str) -> None:
         """Ingest one batch of landed copies under a new label that starts with ``batch``.
@@ -63,21 +65,28 @@ class FactStore:
         batch = f"{batch}-{time.time_ns()}"
         classified = frames.classify_copies(fresh)
         chosen = frames.latest_readable(classified)
-        stored = self.processed().filter("readable") \
-            .groupBy("path").agg(F.max("fetched_at").alias("stored_at"))
+        stored = self.newest().withColumnRenamed("fetched_at", "stored_at")
         newer = chosen.join(stored, "path", "left").filter(
             F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))).drop("stored_at")
         facts = frames.explode_facts(newer).select(*frames.FACT_COLUMNS)
         facts.write.mode("overwrite").parquet(os.path.join(self.facts_path, f"batch={batch}"))
-        log = classified.select("path", "fetched_at", "readable").distinct().withColumn("batch", F.lit(batch))
+        log = classified.select("path", "fetched_at", "readable", "reason").distinct()
         log.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch={batch}"))
 
-    def current(self) -> DataFrame:
-        """Facts of each path's newest stored copy."""
-        facts = _read_or_empty(self.spark, self.facts_path, FACT_SCHEMA + ", batch string") \
+    def newest(self, batches: list[str] | None = None) -> DataFrame:
+        """Each path's newest readable copy, also one without a single fact."""
+        log = self.processed().filter("readable")
+        log = log if batches is None else log.filter(F.col("batch").isin(batches))
+        return log.groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+
+    def stored(self) -> DataFrame:
+        """Facts of all committed batches, those of replaced copies too."""
+        return _read_or_empty(self.spark, self.facts_path, FACT_SCHEMA + ", batch string") \
             .join(self.processed().select("batch").distinct(), "batch", "left_semi")
-        newest = facts.groupBy("path").agg(F.max("fetched_at").alias("newest"))
-        return facts.join(newest, "path").filter(F.col("fetched_at") == F.col("newest")) \
+
+    def current(self, batches: list[str] | None = None) -> DataFrame:
+        """Facts of each path's newest readable copy, as of all batches or of those given."""
+        return self.stored().join(self.newest(batches), ["path", "fetched_at"], "left_semi") \
             .select(*frames.FACT_COLUMNS).dropDuplicates(["path", "pos"])
 
 
