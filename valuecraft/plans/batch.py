@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.functions.numeric import with_plain_number_text
 from valuecraft.operators import features as feat
-from valuecraft.operators import filings, model as mdl, prices, quote_stats, screens, signals
+from valuecraft.operators import coverage, filings, model as mdl, prices, quote_stats, screens, signals
 from valuecraft.plans.context import Landing
 from valuecraft.sources import frames, quotes
-from valuecraft.sources.store import exists, replace_table, workspace, write_and_read
+from valuecraft.sources.store import cut_lineage, exists, replace_table, workspace, write_and_read
 
 
 def _ctx(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> Landing:
@@ -128,6 +128,24 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("coverage", F.round(F.col("complete") / F.col("directory_tickers"), 4))
 
 
+def _rejected(L: Landing) -> tuple[DataFrame, DataFrame]:
+    """The rejected company-years, and the facts they were judged by, parsed once for both."""
+    facts = cut_lineage(L.facts.select("path", "tag", "uom", "ccp", "page", "pos", "cik", "start_date", "end_date", "val"))
+    selected = filings.select_concept_facts(facts, L.settings)
+    return coverage.rejected_filings(L.directory, selected, facts, L.settings), facts
+
+
+def rejected_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Company-years that report facts but are missing from the annual financials, with what they lack."""
+    return _rejected(_ctx(spark, root))[0]
+
+
+def candidate_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags outside the catalogue that could supply what rejected companies lack."""
+    L = _ctx(spark, root)
+    return coverage.candidate_tags(*_rejected(L), L.settings)
+
+
 # ---------------------------------------------------------------- prices
 def ingest_quote_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed quote lines -> typed bars, stored partitioned by interval.

@@ -364,6 +364,39 @@ RECONCILE_CONCEPTS_SQL = _with(FINANCIALS, "SELECT rank, ticker, cik, cy, revenu
 
 ANNUAL_FINANCIALS_SQL = _with(FINANCIALS, "SELECT * FROM financials")
 
+REJECTED = FINANCIALS + f""",
+dated AS (
+  SELECT *, CAST(substr(ccp, 3, 4) AS BIGINT) AS cy, length(ccp) = 6 AS yearly FROM facts
+  WHERE regexp_full_match(ccp, 'CY[0-9]{{4}}(Q[1-4]I)?')),
+rejected AS (
+  SELECT r.rank, r.ticker, r.cik, d.title AS entityname, r.cy, r.revenue = 0 AS lacks_revenue,
+         r.propertyexp = 0 AS lacks_propertyexp, r.shares = 0 AS lacks_shares,
+         r.cashasset = 0 AND r.investments = 0 AND r.securities = 0 AS lacks_liquid_assets
+  FROM reconciled r JOIN ticker_directory d USING (rank)
+  WHERE r.cy BETWEEN {S.first_year} AND {S.last_year}
+    AND EXISTS (SELECT 1 FROM dated f WHERE f.cik = r.cik AND f.cy = r.cy)
+    AND (lacks_revenue OR lacks_propertyexp OR lacks_shares OR lacks_liquid_assets))"""
+
+REJECTED_FILINGS_SQL = _with(REJECTED, "SELECT * FROM rejected")
+
+CANDIDATE_TAGS_SQL = _with(REJECTED + """,
+flags AS (
+  SELECT DISTINCT cik, cy, lacks_revenue, lacks_propertyexp, lacks_shares, lacks_liquid_assets,
+         lacks_revenue::INT + lacks_propertyexp::INT + lacks_shares::INT + lacks_liquid_assets::INT = 1 AS sole
+  FROM rejected),
+gaps AS (
+  SELECT cik, cy, 'revenue' AS metric, sole FROM flags WHERE lacks_revenue
+  UNION SELECT cik, cy, 'propertyexp', sole FROM flags WHERE lacks_propertyexp
+  UNION SELECT cik, cy, 'shares', sole FROM flags WHERE lacks_shares
+  UNION SELECT cik, cy, 'liquid_assets', sole FROM flags WHERE lacks_liquid_assets),
+filled AS (
+  SELECT DISTINCT g.metric, f.tag, g.cik, g.cy, g.sole
+  FROM gaps g JOIN dated f ON f.cik = g.cik AND f.cy = g.cy AND f.val <> 0
+   AND f.uom = CASE g.metric WHEN 'shares' THEN 'shares' ELSE 'USD' END
+   AND (g.metric = 'shares' OR f.yearly = (g.metric <> 'liquid_assets')))""", f"""
+SELECT metric, tag, count(*) AS fills, count(*) FILTER (sole) AS completes FROM filled
+WHERE tag NOT IN (SELECT t FROM (VALUES {CATALOGUE_VALUES}) c(t, m, k, u)) GROUP BY metric, tag""")
+
 TOP_N_UNIVERSE_SQL = f"SELECT rank, cik, ticker, title FROM ticker_directory WHERE rank < {S.universe_size}"
 
 DISTINCT_TICKERS_SQL = _with(FINANCIALS, "SELECT ticker, count(DISTINCT cy) AS years, min(cy) AS first_cy, max(cy) AS last_cy FROM financials GROUP BY ticker")
@@ -552,6 +585,8 @@ ORACLES: dict[str, str] = {
     "fiscal_period_dates": FISCAL_PERIOD_DATES_SQL,
     "reconcile_concepts": RECONCILE_CONCEPTS_SQL,
     "annual_financials": ANNUAL_FINANCIALS_SQL,
+    "rejected_filings": REJECTED_FILINGS_SQL,
+    "candidate_tags": CANDIDATE_TAGS_SQL,
     "top_n_universe": TOP_N_UNIVERSE_SQL,
     "distinct_tickers": DISTINCT_TICKERS_SQL,
     "ingest_quote_files": INGEST_QUOTE_FILES_SQL,
