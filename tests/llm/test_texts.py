@@ -3,6 +3,7 @@ texts and columns whose names clash with their own. All texts are made up for th
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -161,6 +162,12 @@ def test_bpe_equals_the_public_encoder_and_decodes_back(docs, empty):
     for r in bpe.decode_ids(bpe.encode_texts(docs, path), path).collect():
         assert r["ids"] == public.encode_ordinary(texts[r["doc_id"]])
         assert bytes(r["decoded"]) == texts[r["doc_id"]].encode()
+    for r in bpe.digest_round_trip(docs, path).collect():
+        text = texts[r["doc_id"]]
+        ids = public.encode_ordinary(text)
+        assert (r["n_tokens"], r["decoded_sha256"]) == (len(ids), hashlib.sha256(text.encode()).hexdigest())
+        assert r["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+    assert bpe.digest_round_trip(empty, path).count() == 0
     mixed = ["".join(PLACE.choices(" \n\t ab'sZé漢9!_\x1c\x85 ", k=60)) for _ in range(500)]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in v.encode(mixed)] == [public.encode_ordinary(t) for t in mixed]
     assert bpe.encode_texts(empty, path).count() == 0

@@ -11,6 +11,7 @@ together: one numpy step performs the next merge of each of them.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -157,11 +158,27 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def digest_round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """Encodes and decodes every ``text``, and keeps only digests of the two results.
+
+    Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids with a space
+    between them) and ``decoded_sha256``. One Python worker does both steps, so the ids
+    never leave it. Null and empty texts have no ids.
+    """
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode, token = vocabulary(ranks).encode, token_bytes(ranks).__getitem__
+        for b in batches:
+            rows = []
+            for found in encode(b["text"]):
+                ids = np.frombuffer(found, "<i4").tolist()
+                rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(b"".join(map(token, ids))).hexdigest()))
+            yield pd.DataFrame(rows, b.index, ["n_tokens", "ids_sha256", "decoded_sha256"]).assign(doc_id=b["doc_id"])
+    return docs.select("doc_id", "text").mapInPandas(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def round_trip(spark, sf_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
-    written = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode_ids(encoded, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return digest_round_trip(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
