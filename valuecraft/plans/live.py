@@ -16,12 +16,12 @@ from valuecraft.functions.numeric import round_to_long
 from valuecraft.functions.valuation import live_ratio
 from valuecraft.operators import features as feat, model as mdl, quote_stats, screens, signals
 from valuecraft.plans.context import Landing
-from valuecraft.sources.store import workspace
+from valuecraft.sources.store import cut_lineage, workspace
 from valuecraft.streaming.quotes import QuoteFeed
 
 
 def feed(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> QuoteFeed:
-    return QuoteFeed(spark, workspace(spark, root, "live"), settings).update(root)
+    return QuoteFeed(spark, workspace(spark, root, "feed"), settings).update(root)
 
 
 def dedup_live_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -74,15 +74,26 @@ def live_signal_stream(spark: SparkSession, root: str) -> DataFrame:
 def live_screen_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The first quote, in quote time, at which each snapshot company screens as undervalued.
 
-    All stored quotes are judged against the present snapshot, so an alert may also
-    come from a quote that arrived before the company's filings did.
+    The ratio rises with the price, so that quote is always a record low, and only
+    record lows are judged. They are judged against the present snapshot, so an alert may
+    also come from a quote that arrived before the company's filings did. Alerts not
+    raised by an earlier call are added to the feed's stored ``alerts``.
     """
     L = Landing(spark, root)
+    quotes = feed(spark, root)
     companies = L.snapshot.join(L.snapshot_shares, "ticker", "left").select("ticker", "shares", "intrinsic_val")
-    valid = feed(spark, root).quotes().filter(quote_stats.valid_quote()).withColumnRenamed("symbol", "ticker")
     ratio = live_ratio(F.col("shares") * F.round("price", 2), "intrinsic_val", L.settings)
-    hits = (valid.join(companies, "ticker").select("ticker", "quote_id", "quote_time", "price", ratio.alias("mrkt_intrinsic_ratio"))
+    hits = (quotes.lows().withColumnRenamed("symbol", "ticker").join(companies, "ticker")
+            .select("ticker", "quote_id", "quote_time", "price", ratio.alias("mrkt_intrinsic_ratio"))
             .filter(screens.in_screen("mrkt_intrinsic_ratio", L.settings)))
-    return hits.groupBy("ticker").agg(
+    first = cut_lineage(hits.groupBy("ticker").agg(
         F.min(F.struct("quote_time", "quote_id", "price", "mrkt_intrinsic_ratio")).alias("first")).select(
-        "ticker", "first.quote_id", "first.quote_time", "first.price", "first.mrkt_intrinsic_ratio")
+        "ticker", "first.quote_id", "first.quote_time", "first.price", "first.mrkt_intrinsic_ratio"))
+    quotes.raise_alerts(first)
+    return first
+
+
+def compact_quote_store(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Takes in new quotes, merges small files, and reports quotes and files per trading date."""
+    quotes = QuoteFeed(spark, workspace(spark, root, "feed")).update(root, files_per_batch)
+    return quotes.compact().files_by_date()

@@ -55,8 +55,8 @@ class PublishedTables:
     def read(self, version: dict) -> DataFrame:
         return self.spark.read.schema(version["schema"]).parquet(version["path"])
 
-    def publish(self, tables: dict[str, dict], notes: dict) -> None:
-        """Makes these versions the current ones, all at once."""
+    def publish(self, tables: dict[str, dict], notes: dict) -> str:
+        """Makes these versions the current ones, all at once, and returns the manifest's full name."""
         before = self._manifests()
         number = int(os.path.basename(before[-1]).removesuffix(".json")) + 1 if before else 1
         fs, target = _hadoop_path(self.spark, os.path.join(self.base, "manifests", f"{number:08}.json"))
@@ -66,6 +66,7 @@ class PublishedTables:
         out.close()
         if fs.exists(target) or not fs.rename(draft, target):
             raise RuntimeError(f"another job has published {target.toString()} meanwhile")
+        return target.toString()
 
     def unused(self) -> list[str]:
         """Folders of versions that the current manifest does not name."""

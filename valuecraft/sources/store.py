@@ -118,3 +118,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, full = _hadoop_path(spark, path)
     return fs.exists(full)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Removes a file or folder that the calling job wrote itself."""
+    fs, full = _hadoop_path(spark, path)
+    fs.delete(full, True)

@@ -1,24 +1,29 @@
 """The trade-quote feed as a stream into mergeable tables.
 
-One streaming query reads the arrivals. Each micro-batch stores three things in
-folders named after its number, so a replayed batch replaces its own output and
-never counts twice:
-
-- its new quotes, split by arrival day. A redelivered quote repeats the first
-  delivery's ``received_at``, so a batch is compared only with stored quotes of the
-  days that it holds, however long ago they arrived
-- the latest valid quote and the number of valid quotes per symbol
-- bars per symbol and trading date
-
-Readers merge the rows of all batches per key. The order in which quotes arrive
-does not matter, and nothing is dropped for being late. The query runs with
-``trigger(availableNow=True)``: a call takes in what has landed and stops, and the
-next one goes on from the checkpoint.
+One streaming query reads the arrivals. Every micro-batch writes its new quotes, and
+what they say about each symbol, into folders of their own:
+
+- ``quotes``: each quote id once, under its trading date. A redelivered quote has the
+  same date, so a batch is compared only with stored quotes of the dates that it holds
+- ``latest``: the latest valid quote and the number of valid quotes per symbol
+- ``bars``: one bar per symbol and trading date
+- ``lows``: the quotes priced below every earlier quote of their symbol
+
+A manifest then names all folders that count, together with the number of the batch, so
+a batch that Spark repeats after a stop is stored once. Readers merge the folders per key;
+the order in which quotes arrive does not matter, and nothing is dropped for being late.
+
+Small folders are merged into larger ones as they gather, so however many batches there
+were, a reader opens few files. A merge also writes new folders first and publishes them
+with one manifest: a reader sees the quotes either before or after it, and a stop in
+between leaves the earlier folders in force.
 """
 
 from __future__ import annotations
 
 import os
+import time
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,63 +31,184 @@ from pyspark.sql import functions as F
 from valuecraft.config import DEFAULT_SETTINGS, Settings
 from valuecraft.operators import quote_stats
 from valuecraft.sources.landing import LIVE_QUOTES_SCHEMA, live_quotes_stream
+from valuecraft.sources.published import PublishedTables
+from valuecraft.sources.store import delete
 
 QUOTE_COLUMNS = LIVE_QUOTES_SCHEMA.fieldNames()
-LATEST_SCHEMA = "symbol string, quote_time timestamp, price double, quote_id bigint, quotes bigint"
-BARS_SCHEMA = ("symbol string, date date, open double, high double, low double, close double, "
-               "volume bigint, trades bigint, first struct<quote_time:timestamp,quote_id:bigint>, "
-               "last struct<quote_time:timestamp,quote_id:bigint>")
+QUOTES_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LIVE_QUOTES_SCHEMA) + ", date date"
+SCHEMAS = {
+    "latest": "symbol string, quote_time timestamp, price double, quote_id bigint, quotes bigint",
+    "bars": ("symbol string, date date, open double, high double, low double, close double, "
+             "volume bigint, trades bigint, first struct<quote_time:timestamp,quote_id:bigint>, "
+             "last struct<quote_time:timestamp,quote_id:bigint>"),
+    "lows": "symbol string, quote_time timestamp, quote_id bigint, price double",
+    "alerts": "ticker string, quote_id bigint, quote_time timestamp, price double, mrkt_intrinsic_ratio double",
+}
+MERGES = {"latest": quote_stats.merge_latest, "bars": quote_stats.merge_bars, "lows": quote_stats.record_lows,
+          "alerts": lambda rows: rows}
+
+Parts = dict[str, dict]
 
 
 class QuoteFeed:
-    """The tables kept from one feed under the shared folder ``base``."""
+    """The tables kept from one feed under the shared folder ``base``.
+
+    ``fan_in`` small folders are merged into one. A file of quotes is full with
+    ``rows_per_file`` rows, and full files are never written again. Folders that this object
+    wrote and replaced are deleted ``grace`` seconds later, when no reader should need them.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(self, spark: SparkSession, base: str, settings: Settings = DEFAULT_SETTINGS,
+                 fan_in: int = 8, rows_per_file: int = 1_000_000, grace: float = 86_400):
         self.spark = spark
         self.base = base
         self.settings = settings
-
-    def _at(self, table: str, batch_id: int | None = None) -> str:
-        path = os.path.join(self.base, table)
-        return path if batch_id is None else os.path.join(path, f"batch_id={batch_id}")
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(f"{schema}, batch_id bigint").option("basePath", self._at(table)).parquet(self._at(table))
-
-    def _stored_quotes(self) -> DataFrame:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LIVE_QUOTES_SCHEMA)
-        return self._read("quotes", f"{columns}, day date")
+        self.fan_in = fan_in
+        self.rows_per_file = rows_per_file
+        self.grace = grace
+        self.published = PublishedTables(spark, base)
+        self._made: set[str] = set()
+        self._replaced: list[tuple[float, str]] = []
+
+    def _quotes(self, parts: Parts, dates=None) -> DataFrame:
+        paths = [p["path"] for p in parts.values()
+                 if p["table"] == "quotes" and (dates is None or p["date"] in dates)]
+        if not paths:
+            return self.spark.createDataFrame([], QUOTES_SCHEMA)
+        return (self.spark.read.schema(QUOTES_SCHEMA).option("basePath", os.path.join(self.base, "quotes"))
+                .parquet(*paths))
+
+    def _summary(self, table: str, parts: Parts) -> DataFrame:
+        paths = [p["path"] for p in parts.values() if p["table"] == table]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+    def _write_quotes(self, quotes: DataFrame, sizes: dict[str, int]) -> Parts:
+        """Stores quotes under their dates, in as many files a date as ``sizes`` can fill."""
+        number = time.time_ns()
+        path = os.path.join(self.base, "quotes", f"segment={number}")
+        files = self.spark.createDataFrame(
+            [(date, max(1, n // self.rows_per_file)) for date, n in sizes.items()], "day string, files bigint")
+        (quotes.join(F.broadcast(files), F.col("date").cast("string") == F.col("day"))  # a row per calendar date
+         .repartition("date", F.pmod(F.xxhash64("quote_id"), "files"))
+         .select(*QUOTE_COLUMNS, "date").write.partitionBy("date").parquet(path))
+        stored = (self.spark.read.schema(QUOTES_SCHEMA).parquet(path).groupBy(F.col("date").cast("string"))
+                  .agg(F.count("*").alias("rows"), F.size(F.collect_set("_metadata.file_name")).alias("files")))
+        parts = {f"quotes/{number}/{r['date']}": {
+            "table": "quotes", "path": os.path.join(path, f"date={r['date']}"),
+            "date": r["date"], "rows": r["rows"], "files": r["files"]} for r in stored.collect()}
+        self._made.update(p["path"] for p in parts.values())
+        return parts
+
+    def _write_summary(self, table: str, rows: DataFrame, level: int = 0) -> Parts:
+        number = time.time_ns()
+        path = os.path.join(self.base, table, f"segment-{number}")
+        rows.write.parquet(path)
+        self._made.add(path)
+        return {f"{table}/{number}": {"table": table, "path": path, "level": level}}
+
+    def _publish(self, before: Parts, after: Parts, notes: dict) -> None:
+        """Puts ``after`` in force, and deletes what this object replaced long enough ago."""
+        manifest = self.published.publish(after, notes)
+        now = time.time()
+        gone = [p["path"] for key, p in before.items() if key not in after]
+        self._replaced += [(now, path) for path in gone if path in self._made]
+        due = [path for at, path in self._replaced if now - at >= self.grace]
+        self._replaced = [(at, path) for at, path in self._replaced if now - at < self.grace]
+        for path in due:
+            delete(self.spark, path)
+        self._replaced.append((now, manifest))  # the next one takes its place
 
     def update(self, source: str, files_per_batch: int | None = None) -> QuoteFeed:
         """Takes in all arrivals in ``source`` since the last call."""
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            arrived = batch.withColumn("day", F.to_date("received_at")).dropDuplicates(["quote_id"])
-            if batch_id:
-                days = [r["day"] for r in arrived.select("day").distinct().collect()]
-                known = self._stored_quotes().filter((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-                arrived = arrived.join(known.select("quote_id"), "quote_id", "left_anti")
-            arrived.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
-                self._at("quotes", batch_id))
-            new = self._stored_quotes().filter(F.col("batch_id") == batch_id)
-            quote_stats.latest_quotes(new).write.mode("overwrite").parquet(self._at("latest", batch_id))
-            quote_stats.daily_bars(new, self.settings).write.mode("overwrite").parquet(self._at("bars", batch_id))
+            state = self.published.current()
+            if batch_id <= state["notes"].get("batch", -1):
+                return
+            parts = state["tables"]
+            quotes = batch.withColumn("date", quote_stats.trading_date(settings=self.settings))
+            sizes = {r["day"]: r["count"] for r in
+                     quotes.groupBy(F.col("date").cast("string").alias("day")).count().collect()}
+            known = self._quotes(parts, sizes).select("date", "quote_id")
+            added = self._write_quotes(
+                quotes.dropDuplicates(["quote_id"]).join(known, ["date", "quote_id"], "left_anti"), sizes)
+            if added:
+                new = self._quotes(added)
+                added |= self._write_summary("latest", quote_stats.latest_quotes(new))
+                added |= self._write_summary("bars", quote_stats.daily_bars(new, self.settings))
+                added |= self._write_summary("lows", quote_stats.record_lows(new))
+            self._publish(parts, parts | added, state["notes"] | {"batch": batch_id})
+            self.compact(self.fan_in)
 
         query = (live_quotes_stream(self.spark, source, files_per_batch).writeStream.foreachBatch(take_in)
-                 .option("checkpointLocation", self._at("_checkpoint")).trigger(availableNow=True).start())
+                 .option("checkpointLocation", os.path.join(self.base, "_checkpoint")).trigger(availableNow=True).start())
         query.awaitTermination()
-        for table in ("quotes", "latest", "bars"):  # a feed without arrivals still has tables
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._at(table))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+        return self
+
+    def compact(self, at_least: int = 2) -> QuoteFeed:
+        """Merges small files wherever ``at_least`` of them can become one.
+
+        With the default, a date of n quotes ends with at most 1 + n / ``rows_per_file`` files.
+        """
+        state = self.published.current()
+        before, parts = state["tables"], dict(state["tables"])
+        small: dict[str, Parts] = defaultdict(dict)
+        for key, p in before.items():
+            if p["table"] == "quotes" and p["rows"] < p["files"] * self.rows_per_file:
+                small[p["date"]][key] = p
+        sizes = {date: sum(p["rows"] for p in some.values()) for date, some in small.items()}
+        due = {date for date, some in small.items() if sum(p["files"] for p in some.values())
+               - max(1, sizes[date] // self.rows_per_file) >= at_least - 1}
+        if due:
+            merged = {key: p for date in due for key, p in small[date].items()}
+            added = self._write_quotes(self._quotes(merged), {date: sizes[date] for date in due})
+            parts = {key: p for key, p in parts.items() if key not in merged} | added
+        for table, merge in MERGES.items():
+            level = 0
+            while len(same := {k: p for k, p in parts.items() if p["table"] == table and p["level"] == level}) >= self.fan_in:
+                level += 1
+                added = self._write_summary(table, merge(self._summary(table, same)), level)
+                parts = {key: p for key, p in parts.items() if key not in same} | added
+        if parts.keys() != before.keys():
+            self._publish(before, parts, state["notes"])
         return self
 
     def quotes(self) -> DataFrame:
         """Every quote id once, with its columns as delivered."""
-        return self._stored_quotes().select(*QUOTE_COLUMNS)
+        return self._quotes(self.published.current()["tables"]).select(*QUOTE_COLUMNS)
+
+    def files_by_date(self) -> DataFrame:
+        """Per trading date, the number of quotes and of the files that hold them."""
+        found = [(p["date"], p["rows"], p["files"]) for p in self.published.current()["tables"].values()
+                 if p["table"] == "quotes"]
+        return (self.spark.createDataFrame(found, "date string, quotes bigint, files bigint")
+                .groupBy(F.col("date").cast("date").alias("date")).agg(
+                    F.sum("quotes").alias("quotes"), F.sum("files").alias("files")))
 
     def latest(self) -> DataFrame:
         """Each symbol's latest valid quote and its number of valid quotes."""
-        return quote_stats.merge_latest(self._read("latest", LATEST_SCHEMA))
+        return quote_stats.merge_latest(self._summary("latest", self.published.current()["tables"]))
 
     def bars(self) -> DataFrame:
         """Open, high, low, close, volume and trades per symbol and trading date."""
-        return quote_stats.merge_bars(self._read("bars", BARS_SCHEMA))
+        return quote_stats.merge_bars(self._summary("bars", self.published.current()["tables"])).drop("first", "last")
+
+    def lows(self) -> DataFrame:
+        """The valid quotes priced below every earlier one of their symbol."""
+        return quote_stats.record_lows(self._summary("lows", self.published.current()["tables"]))
+
+    def alerts(self) -> DataFrame:
+        """All alerts raised so far, each once, also those that an earlier quote has since replaced."""
+        return self._summary("alerts", self.published.current()["tables"])
+
+    def raise_alerts(self, alerts: DataFrame) -> DataFrame:
+        """Stores the alerts that were never raised before, and returns those."""
+        state = self.published.current()
+        parts = state["tables"]
+        new = alerts.join(self._summary("alerts", parts), ["ticker", "quote_id"], "left_anti")
+        added = self._write_summary("alerts", new.select(*self.alerts().columns))
+        raised = self._summary("alerts", added)
+        if not raised.isEmpty():
+            self._publish(parts, parts | added, state["notes"])
+        return raised
