@@ -120,7 +120,8 @@ def train_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = 8_000) ->
 
     ``ratings`` has ``doc_id`` and ``grade`` from 0 up; rows with a null grade and
     ratings of documents without words are left out. Only the hashed features of the
-    chosen documents reach the driver. At least one document must be rated.
+    chosen documents reach the driver. Without any rated document every text with words
+    is as likely as not to deserve the highest grade.
     """
     chosen = stored(ratings.filter("grade IS NOT NULL").select("doc_id", "grade")
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated), "ratings")
@@ -134,7 +135,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = 8_000) ->
              .mapInPandas(hashed, "doc_id long, grade int, found array<int>")
              .filter(F.size("found") > 0).toPandas().sort_values("doc_id"))
     if rated.empty:
-        raise ValueError("no rated document has words to learn from")
+        return GradeModel(np.zeros(BUCKETS, np.float32), np.zeros(2))
     return fit_grades(list(rated["found"]), rated["grade"].to_numpy(np.int64))
 
 
@@ -179,4 +180,5 @@ def graded_documents(spark, sf_dir: str) -> DataFrame:
 
 def keep_well_graded(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that most likely deserve the highest grade."""
-    return grade_documents(docs, train_on_labels(spark, sf_dir)).filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return grade_documents(rows, train_on_labels(spark, sf_dir)).filter("kept").select("doc.*")

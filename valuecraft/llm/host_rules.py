@@ -26,8 +26,8 @@ def _repeats(i_th, i: Column, n: Column) -> Column:
             | ((i < n - 1) & (i_th(F.least(i + 1, n - 1)).h == here)))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and the text's measures, one row per document.
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns and the text's measures, one row per document.
 
     - ``n_words``, ``word_chars``: words between ASCII white space and their code points
     - ``n_symbols``: characters of ``#*$%&|<>``
@@ -39,13 +39,13 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
-        "doc_id", "source",
+        *carried,
         F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)).alias("lines"),
         F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
     starts = F.sequence(F.lit(0), F.size("words") - WINDOW)
     hashed = split.select(
-        "doc_id", "source", "n_symbols",
+        *carried, "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -65,23 +65,26 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda s: s.n)
     counted = ordered.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return counted.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return counted.select(*carried, "n_words", "word_chars", "n_symbols", "n_dup_lines",
                           "n_repeat_words", failed.alias("base_failed"))
 
 
 def failing_hosts(measured: DataFrame, max_rate: float) -> DataFrame:
     """Hosts (``source``) whose shrunk failure rate exceeds ``max_rate``.
 
-    The prior's mean and weight come from the mean and spread of all hosts'
-    rates; hosts that all fail alike give it the weight of 1,000 documents.
+    The prior's mean and weight come from the mean and spread of all hosts' rates.
+    Hosts with few documents spread by chance alone, so that part of the spread is
+    subtracted first. Hosts that differ no more than by chance give the prior the
+    weight of 100 documents, so a large host that keeps failing still stands out.
     """
     hosts = (measured.filter(F.col("source").isNotNull()).groupBy("source")
              .agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failed")))
     hosts = stored(hosts, "hosts")
     rate = F.col("failed") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, spread = mean or 0.0, spread or 0.0
-    weight = min(1000.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1000.0
+    mean, spread, chance = (x or 0.0 for x in hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n"))).first())
+    widest = mean * (1 - mean)  # the spread if every host failed always or never
+    real = (spread / widest - chance) / (1 - chance) if widest > 0 and chance < 1 else 0.0
+    weight = min(100.0, max(1.0, 1 / real - 1)) if real > 0 else 100.0
     shrunk = (F.col("failed") + mean * weight) / (F.col("n") + weight)
     return hosts.filter(shrunk > max_rate).select("source")
 
@@ -91,7 +94,7 @@ def judge_documents(docs: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
     its host did not fail too often. Without a ``source`` only its own text counts.
     Only ``doc_id``, ``text`` and ``source`` are read. An empty table stays empty.
     """
-    measured = stored(measure(docs), "measures")
+    measured = stored(measure(docs, "doc_id", "source"), "measures")
     bad = failing_hosts(measured, max_host_rate).withColumn("bad_host", F.lit(True))
     return (measured.join(bad, "source", "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("bad_host").isNull())
@@ -103,7 +106,9 @@ def judged_documents(spark, sf_dir: str) -> DataFrame:
     return judge_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("source")
 
 
-def keep_well_formed(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the rules. Rows that share a ``doc_id`` go together."""
-    rejected = judge_documents(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+def keep_well_formed(spark, docs: DataFrame, sf_dir: str, max_host_rate: float = 0.5) -> DataFrame:
+    """Documents that pass the rules. Each row is judged by itself, so ids may repeat or be null."""
+    rows = docs.select(F.struct("*").alias("doc"), "text", "source")
+    measured = stored(measure(rows, "doc", "source").select("doc", "source", "base_failed"), "measured")
+    bad = failing_hosts(measured, max_host_rate)
+    return measured.filter(~F.col("base_failed")).join(bad, "source", "left_anti").select("doc.*")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
-TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>""", re.S)
+START = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/>]*+)|[!?/])")
+ATTRIBUTES = re.compile(r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -35,32 +36,92 @@ class Opened(NamedTuple):
     in_link: bool
 
 
+class Path(NamedTuple):
+    """The words of all elements around a block, and the innermost element with its own words."""
+
+    words: frozenset[str]
+    inner: str
+
+
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    path: Path
     text: str
     linked: int
 
 
+class Tag(NamedTuple):
+    """Where a tag or comment lies. Comments and malformed tags have no name."""
+
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+class Tags:
+    """Finds the tags of a page from left to right, in time that grows with its length.
+
+    A ``>`` inside quotes does not end a tag. Where quotes do not pair up, they are
+    ignored up to the place where that showed, so no text is searched again and again.
+    """
+
+    def __init__(self, page: str):
+        self.page = page
+        self.last = page.rfind(">") + 1
+        self.unpaired = 0
+
+    def after(self, at: int) -> Tag | None:
+        page = self.page
+        found = START.search(page, at)
+        start = found.start() if found else -1
+        if start >= self.last:  # only a comment may lack its end
+            start = page.find("<!--", start)
+        if start < 0:
+            return None
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            return Tag(start, end + 3 if end >= 0 else len(page))
+        closing, name = found.groups()
+        if not name:
+            return Tag(start, page.find(">", start + 2) + 1 or len(page))
+        if start < self.unpaired:
+            end = page.find(">", found.end())
+        else:
+            end = ATTRIBUTES.match(page, found.end()).end()
+            if page[end:end + 1] != ">":
+                self.unpaired = end
+                return Tag(start, page.find(">", start) + 1)
+        return Tag(start, end + 1, bool(closing), name.lower(), page[found.end():end])
+
+
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks in order, without markup, scripts and comments.
 
     Character references are decoded and white space becomes single spaces. A block's
-    ``path`` names the elements around it, outermost first, each with the words of its
-    class, id and role. ``linked`` counts the characters of the block inside links.
+    ``path`` holds the names of the elements around it and the words of their class, id
+    and role; blocks with the same words share them. ``linked`` counts the characters of the block inside links.
     Unclosed and misplaced tags are tolerated: a hidden element that does not end
     before its parent counts as empty, so the text after it stays.
     """
     found: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, Path]] = []
+    opened: Counter[str] = Counter()  # names on the stack, and below those of hidden elements
+    concealed: Counter[str] = Counter()
     parts: list[str] = []
     hidden: list[Opened] = []
     linked, in_link, at = 0, False, 0
+    tags = Tags(page)
 
     def add_block(some: list[str], linked: int) -> None:
         if some:
             text = " ".join(html.unescape("".join(some)).split())
             if text:
-                found.append(Block(tuple(d for _, d in stack), text, min(linked, len(text))))
+                found.append(Block(stack[-1][1] if stack else Path(frozenset(), ""), text, min(linked, len(text))))
+
+    def close_to(depth: int) -> None:
+        while len(stack) > depth:
+            opened[stack.pop()[0]] -= 1
 
     def end_block() -> None:
         nonlocal linked
@@ -77,30 +138,32 @@ def split_blocks(page: str) -> list[Block]:
         linked = 0
 
     while True:
-        tag = TAG.search(page, at)
-        text = page[at:tag.start() if tag else len(page)]
+        tag = tags.after(at)
+        text = page[at:tag.start if tag else len(page)]
         if text:
             parts.append(text)
             linked += len(text) * in_link
         if tag is None:
             break
-        at = tag.end()
-        closing, name, attributes = tag.groups()
+        _, at, closing, name, attributes = tag
         if not name:
             continue
-        name = name.lower()
         if name in SKIPPED and not closing:
             if not attributes.endswith("/"):
-                end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+                end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at, tags.last)
                 at = end.end() if end else len(page)
         elif name in HIDDEN:
             if not closing:
                 if not attributes.endswith("/"):
                     hidden.append(Opened(name, len(stack), len(found), len(parts), linked, in_link))
-            elif any(h.name == name for h in hidden):
-                while (h := hidden.pop()).name != name:
-                    pass
-                del stack[h.depth:], found[h.blocks:], parts[h.parts:]
+                    concealed[name] += 1
+            elif concealed[name]:
+                h = None
+                while h is None or h.name != name:
+                    h = hidden.pop()
+                    concealed[h.name] -= 1
+                close_to(h.depth)
+                del found[h.blocks:], parts[h.parts:]
                 linked, in_link = h.linked, h.in_link
         elif name == "a":
             in_link = not closing
@@ -110,15 +173,19 @@ def split_blocks(page: str) -> list[Block]:
             end_block()
             if closing:
                 in_link = False
-                if any(n == name for n, _ in stack):
-                    while stack.pop()[0] != name:
-                        pass
+                if opened[name]:
+                    left = opened[name] - 1
+                    while opened[name] > left:
+                        close_to(len(stack) - 1)
                     while hidden and hidden[-1].depth > len(stack):
-                        hidden.pop()
+                        concealed[hidden.pop().name] -= 1
             elif name != "hr":
                 if len(stack) > (hidden[-1].depth if hidden else 0) and (stack[-1][0] == "p" or name in ALIKE and ALIKE[name] == ALIKE.get(stack[-1][0])):
-                    stack.pop()
+                    close_to(len(stack) - 1)
                 words = WORD.findall(" ".join("".join(v) for v in NAMES.findall(attributes)).lower()) if attributes else []
-                stack.append((name, " ".join([name, *words])))
+                around = stack[-1][1].words if stack else frozenset()
+                own = {name, *words}
+                stack.append((name, Path(around if own <= around else around | own, " ".join([name, *words]))))
+                opened[name] += 1
     end_block()
     return found

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from valuecraft.llm.html_blocks import Block
+from valuecraft.llm.html_blocks import Block, Path
 
 PATH_BUCKETS, WORD_BUCKETS, MEASURES = 512, 1024, 4
 INPUTS = PATH_BUCKETS + WORD_BUCKETS + MEASURES
@@ -26,8 +26,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _path_buckets(path: tuple[str, ...]) -> list[int]:
-    words = {w for element in path for w in element.split()} | {f"> {path[-1]}" if path else ">"}
+def _path_buckets(path: Path) -> list[int]:
+    words = path.words | {f"> {path.inner}".strip()}
     return [zlib.crc32(w.encode()) % PATH_BUCKETS for w in sorted(words)]
 
 
@@ -92,7 +92,7 @@ class BlockLabeller:
     weights: dict[str, np.ndarray]
 
     def __post_init__(self):
-        self.paths: dict[tuple[str, ...], np.ndarray] = {}
+        self.paths: dict[Path, np.ndarray] = {}
         self.words: dict[str, int] = {}
 
     def _vectors(self, blocks: list[Block]) -> np.ndarray:

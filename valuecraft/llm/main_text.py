@@ -26,8 +26,8 @@ def train_on_practice(pages: DataFrame, practice: int = 1000, max_sampled: int =
     ``max_sampled`` pages, chosen by a hash of their id, so that the words are those of
     the table. Without any text, a few fixed sentences serve.
     """
-    rows = (pages.filter("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(max_sampled)
-            .select(F.substring("html", 1, sampled_chars)).collect())
+    starts = pages.filter("html IS NOT NULL").select("page_id", F.substring("html", 1, sampled_chars).alias("start"))
+    rows = starts.orderBy(F.xxhash64("page_id"), "page_id").limit(max_sampled).select("start").collect()
     texts = [b.text for (page,) in rows for b in split_blocks(page)]
     sentences = sorted({s for t in texts for s in re.split(r"(?<=[.!?]) ", t) if s.split()}) or PLAIN
     random = np.random.default_rng(5)
