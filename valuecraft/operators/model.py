@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_SETTINGS, Settings
+from valuecraft.operators.screens import numbered
 from valuecraft.sources.store import cut_lineage
 
 LABEL = "stockprice_future_1yr"
@@ -170,6 +171,27 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, PREDICTION)
 
 
+def input_shifts(model: PipelineModel, rows: DataFrame, inputs: list[str]) -> DataFrame:
+    """Per ``date`` and input column, how far the forecasts move without it: ``mean_shift``.
+
+    Every row takes the column's value from another row of its date, chosen at random, and
+    is scored again; the mean is over the absolute differences. To exchange the values, the
+    rows of a date are numbered in two random orders and joined by number. The orders come
+    from hashes of the ticker, so the same rows always give the same result.
+    """
+    def shuffled(seed: int) -> DataFrame:
+        return numbered(rows.select(*inputs), F.xxhash64(F.lit(seed), "ticker"), F.col("ticker"))
+    taken = shuffled(1).select(F.col("date").alias("day"), F.col("position").alias("place"),
+                               F.struct(*inputs).alias("other"))
+    before = predict(model, shuffled(0)).withColumnRenamed(PREDICTION, "original")
+    pairs = before.join(taken, (F.col("date") == F.col("day")) & (F.col("position") == F.col("place")))
+    changed = [F.struct(F.lit(name).alias("feature"), *[
+        (F.col("other")[c] if c == name else F.col(c)).alias(c) for c in inputs]) for name in inputs]
+    variants = pairs.select("day", "original", F.inline(F.array(*changed)))
+    shift = F.abs(F.col(PREDICTION) - F.col("original"))
+    return predict(model, variants).groupBy(F.col("day").alias("date"), "feature").agg(F.avg(shift).alias("mean_shift"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -22,7 +22,7 @@ def in_screen(ratio_col: str = "mrkt_intrinsic_ratio", settings: Settings = DEFA
     return F.coalesce(r.between(settings.screen_low, settings.margin), F.lit(False))
 
 
-def _numbered(rows: DataFrame, *order: Column, ties: bool = False) -> DataFrame:
+def numbered(rows: DataFrame, *order: Column, ties: bool = False) -> DataFrame:
     """``rows`` with ``position``, from 1 within each ``date`` (never NULL) in the given order.
 
     With ``ties``, rows of equal order share the first position among them. Equal
@@ -39,7 +39,7 @@ def _numbered(rows: DataFrame, *order: Column, ties: bool = False) -> DataFrame:
 
 def _by_cap(rows: DataFrame) -> DataFrame:
     """``rows`` with ``position`` within the date, the largest market cap first."""
-    return _numbered(rows, F.col("mrkt_cap").desc_nulls_last(), F.col("ticker").asc())
+    return numbered(rows, F.col("mrkt_cap").desc_nulls_last(), F.col("ticker").asc())
 
 
 def ranked_tickers(features: DataFrame, as_of=None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -126,7 +126,7 @@ def screen_backtest(returns: DataFrame) -> DataFrame:
 def ratio_percentile_rank(features: DataFrame) -> DataFrame:
     """Each ratio's percentile rank (r - 1)/(n - 1) among its date; 0 when alone."""
     rows = features.filter(F.col("mrkt_intrinsic_ratio").isNotNull()).select("date", "ticker", "mrkt_intrinsic_ratio")
-    ranked = _numbered(rows, F.col("mrkt_intrinsic_ratio"), ties=True)
+    ranked = numbered(rows, F.col("mrkt_intrinsic_ratio"), ties=True)
     sizes = rows.groupBy("date").agg(F.count("*").alias("n"))
     pct = F.when(F.col("n") > 1, (F.col("position") - 1) / (F.col("n") - 1)).otherwise(0.0)
     return ranked.join(sizes, "date").select("date", "ticker", "mrkt_intrinsic_ratio", pct.alias("pct"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_SETTINGS, Settings
@@ -312,24 +312,38 @@ def model_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
         F.col("rows").cast("long").alias("rows"), "rmse", "mae", "naive_rmse")
 
 
-def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Retrain year by year and forecast each following January out of sample.
+def _yearly_models(features: DataFrame):
+    """The rows of each backtest year and the model trained on all earlier ones.
 
-    The loop is over the handful of backtest years; every fit and score inside
-    it is a distributed Spark job on rows dated strictly before that year.
+    The loop is over the handful of backtest years; every fit inside it is a
+    distributed Spark job on rows dated strictly before that year.
     """
-    features = _ctx(spark, root).features
     past = mdl.WalkForward(features)
-    forecasts = spark.createDataFrame([], "ticker string, date date, stockprice_future_1yr double, predicted double")
     for year in DEFAULT_SETTINGS.backtest_years:
         day = dt.date(year, 1, 1)
         if past.dates and past.dates[0] < day:
-            target = features.filter(F.col("date") == F.lit(day))
-            forecasts = forecasts.unionByName(mdl.predict(past.model(day), target).select(
-                "ticker", "date", mdl.LABEL, F.col(mdl.PREDICTION).alias("predicted")))
+            yield features.filter(F.col("date") == F.lit(day)), past.model(day)
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain year by year and forecast each following January out of sample."""
+    forecasts = spark.createDataFrame([], "ticker string, date date, stockprice_future_1yr double, predicted double")
+    for target, model in _yearly_models(_ctx(spark, root).features):
+        forecasts = forecasts.unionByName(mdl.predict(model, target).select(
+            "ticker", "date", mdl.LABEL, F.col(mdl.PREDICTION).alias("predicted")))
     return forecasts
 
 
+def price_model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Which inputs move each year's forecasts most, by exchanging their values among companies."""
+    shifts = spark.createDataFrame([], "date date, feature string, mean_shift double")
+    inputs = [c for c in feat.FEATURE_COLUMNS if c != feat.LABEL]
+    for target, model in _yearly_models(_ctx(spark, root).features):
+        shifts = shifts.unionByName(mdl.input_shifts(model, target, inputs))
+    largest = Window.partitionBy("date").orderBy(F.desc("mean_shift"), "feature")  # one row per input
+    return shifts.withColumn("position", F.row_number().over(largest).cast("long"))
+
+
 # ---------------------------------------------------------------- screens
 def ranked_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot tickers by market capitalisation, largest first."""
