@@ -70,13 +70,19 @@ def select_concept_facts(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS
     )
 
 
+def entry_order() -> Column:
+    """Entries by page, then position, as one number: Spark combines numbers by hash, structs by sorting.
+
+    Positions fit into 32 bits, since an array cannot be longer. A path without a page comes first.
+    """
+    return F.shiftleft(F.coalesce("page", F.lit(-1)), 32) + F.col("pos")
+
+
 def first_facts(selected: DataFrame) -> DataFrame:
     """Per company and frame (tag, ccp), the first entry by page then position."""
-    order = F.struct("page", "pos")
+    order = entry_order()
     return selected.groupBy("cik", "tag", "ccp", "cy", "quarter").agg(
-        F.min_by(F.struct("val", "start_date", "end_date"), order).alias("f")
-    ).select("cik", "tag", "ccp", "cy", "quarter", F.col("f.val").alias("val"),
-             F.col("f.start_date").alias("start_date"), F.col("f.end_date").alias("end_date"))
+        *[F.min_by(c, order).alias(c) for c in ("val", "start_date", "end_date")])
 
 
 def _frame_grid(settings: Settings) -> Column:
@@ -134,7 +140,7 @@ def company_year_values(selected: DataFrame) -> DataFrame:
     are 0. All 47 frame lookups of a year are conditional aggregates of one
     ``groupBy``, so this is a single shuffle on (cik, cy), pre-aggregated map-side.
     """
-    order = F.struct("page", "pos")
+    order = entry_order()
     aggs = []
     for tag in catalogue_tags("annual"):
         aggs.append(F.min_by(F.col("val"), F.when(F.col("tag") == tag, order)).alias(_safe(tag)))
@@ -142,8 +148,8 @@ def company_year_values(selected: DataFrame) -> DataFrame:
         for n in range(1, 5):
             hit = (F.col("tag") == tag) & (F.col("quarter") == n)
             aggs.append(F.min_by(F.col("val"), F.when(hit, order)).alias(f"{_safe(tag)}_q{n}"))
-    aggs.append(F.min_by(F.struct(F.col("start_date").alias("startdate"), F.col("end_date").alias("enddate")),
-                         F.when(F.col("tag") == FISCAL_DATE_TAG, order)).alias("fiscal"))
+    fiscal = F.when(F.col("tag") == FISCAL_DATE_TAG, order)
+    aggs += [F.min_by("start_date", fiscal).alias("startdate"), F.min_by("end_date", fiscal).alias("enddate")]
     wide = selected.groupBy("cik", "cy").agg(*aggs)
     cols = [F.col("cik"), F.col("cy")]
     for tag in catalogue_tags("annual"):
@@ -151,8 +157,7 @@ def company_year_values(selected: DataFrame) -> DataFrame:
     for tag in catalogue_tags("quarterly"):
         q = {n: F.coalesce(F.col(f"{_safe(tag)}_q{n}"), F.lit(0.0)) for n in range(1, 5)}
         cols.append(_quarter_fallback(q).alias(_safe(tag)))
-    cols += [F.col("fiscal.startdate").alias("startdate"), F.col("fiscal.enddate").alias("enddate")]
-    return wide.select(*cols)
+    return wide.select(*cols, "startdate", "enddate")
 
 
 def latest_positive_quarter(directory: DataFrame, selected: DataFrame,
@@ -160,7 +165,7 @@ def latest_positive_quarter(directory: DataFrame, selected: DataFrame,
     """Every directory row x quarterly tag x year: the quarter-fallback value."""
     quarterly = catalogue_tags("quarterly")
     per_company = selected.filter(F.col("quarter").isNotNull())
-    order = F.struct("page", "pos")
+    order = entry_order()
     aggs = [F.min_by(F.col("val"), F.when(F.col("quarter") == n, order)).alias(f"q{n}") for n in range(1, 5)]
     reduced = per_company.groupBy("cik", "tag", "cy").agg(*aggs).select(
         "cik", "tag", "cy",
@@ -179,11 +184,10 @@ def _directory_years(directory: DataFrame, settings: Settings) -> DataFrame:
 def fiscal_period_dates(directory: DataFrame, selected: DataFrame,
                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every directory row x year: dates of the first primary operating-cash-flow entry."""
-    order = F.struct("page", "pos")
+    order = entry_order()
     dates = (selected.filter((F.col("tag") == FISCAL_DATE_TAG) & F.col("quarter").isNull())
              .groupBy("cik", "cy")
-             .agg(F.min_by(F.struct("start_date", "end_date"), order).alias("d"))
-             .select("cik", "cy", F.col("d.start_date").alias("startdate"), F.col("d.end_date").alias("enddate")))
+             .agg(F.min_by("start_date", order).alias("startdate"), F.min_by("end_date", order).alias("enddate")))
     return _directory_years(directory, settings).join(dates, ["cik", "cy"], "left") \
         .select("rank", "ticker", "cy", "startdate", "enddate")
 

@@ -83,13 +83,12 @@ def resample_bars(daily: DataFrame, intervals: tuple[str, ...] = ("1wk", "1mo"))
 def latest_close_asof(daily: DataFrame, as_of: dt.date) -> DataFrame:
     """Per ticker, the latest daily bar strictly before ``as_of`` and its close.
 
-    A backward as-of lookup as one aggregate: ``max_by`` pre-aggregates per task,
-    so a symbol with many bars never gathers in one place.
+    A backward as-of lookup as one aggregate of plain numbers, which is hashed and
+    pre-aggregated per task, so a symbol with many bars never gathers in one place.
     """
     before = daily.filter(F.col("datetime") < F.lit(as_of).cast("timestamp_ntz"))
     return before.groupBy("ticker").agg(
-        F.max_by(F.struct("datetime", "close"), "datetime").alias("b")
-    ).select("ticker", "b.datetime", "b.close")
+        F.max("datetime").alias("datetime"), F.max_by("close", "datetime").alias("close"))
 
 
 def missing_monthly_bars(monthly: DataFrame) -> DataFrame:

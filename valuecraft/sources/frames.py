@@ -4,42 +4,52 @@ A frame document is ``{"taxonomy", "tag", "ccp", "uom", ..., "data": [{"accn",
 "cik", "entityName", "loc", "start", "end", "val"}]}``. Bodies are parsed once
 into Spark's VARIANT type (``try_parse_json``), which gives NULL for text that
 is not JSON, so malformed copies are classified rather than failing the job.
+One VARIANT holds 128 MiB at most, so of long documents each entry becomes one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FACT_COLUMNS = [
     "path", "fetched_at", "tag", "uom", "ccp", "page", "pos", "cik", "accn",
     "entity_name", "loc", "start_date", "end_date", "val",
 ]
+# Shorter documents fit into one VARIANT, which takes a few bytes for every byte of text at most.
+WHOLE_DOCUMENT_BYTES = 16 << 20
+DOCUMENT_DDL = "tag string, uom string, ccp string, data array<variant>"
 
 
-def classify_copies(frame_files: DataFrame) -> DataFrame:
+def classify_copies(frame_files: DataFrame, whole_bytes: int = WHOLE_DOCUMENT_BYTES) -> DataFrame:
     """One row per landed copy with its parsed data array and a readability reason.
 
     ``data`` is the document's data array as ``array<variant>``; it is non-NULL
     exactly when the body is a JSON object holding a data array (``readable``).
     ``reason`` is NULL for readable copies, else 'empty', 'not_json' or 'no_data'.
+    Documents of more than ``whole_bytes`` are parsed entry by entry, at any length.
     """
-    doc = F.expr("try_parse_json(body)")
-    with_doc = frame_files.select("path", "fetched_at", "body", doc.alias("doc"))
-    data = F.expr("try_variant_get(doc, '$.data', 'array<variant>')")
-    return with_doc.select(
-        "path",
-        "fetched_at",
-        F.expr("try_variant_get(doc, '$.tag', 'string')").alias("tag"),
-        F.expr("try_variant_get(doc, '$.uom', 'string')").alias("uom"),
-        F.expr("try_variant_get(doc, '$.ccp', 'string')").alias("ccp"),
-        data.alias("data"),
-        F.when(data.isNotNull(), F.lit(None).cast("string"))
+    long = F.octet_length("body") > whole_bytes
+    parsed = frame_files.select(
+        "path", "fetched_at", "body",
+        F.when(~long, F.expr("try_parse_json(body)")).alias("doc"),
+        F.when(long, F.from_json("body", DOCUMENT_DDL)).alias("entries"))
+
+    def field(name: str, typ: str) -> Column:
+        return F.coalesce(F.expr(f"try_variant_get(doc, '$.{name}', '{typ}')"), F.col(f"entries.{name}"))
+
+    fields = parsed.select(
+        "path", "fetched_at", "body", "doc", field("tag", "string").alias("tag"), field("uom", "string").alias("uom"),
+        field("ccp", "string").alias("ccp"), field("data", "array<variant>").alias("data"))
+    is_json = F.col("doc").isNotNull() | (long & F.get_json_object("body", "$").isNotNull())
+    return fields.select(
+        "path", "fetched_at", "tag", "uom", "ccp", "data",
+        F.when(F.col("data").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("body").rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.col("doc").isNull(), F.lit("not_json"))
-        .otherwise(F.lit("no_data"))
+        .when(is_json, F.lit("no_data"))
+        .otherwise(F.lit("not_json"))
         .alias("reason"),
-    ).withColumn("readable", F.col("data").isNotNull())
+        F.col("data").isNotNull().alias("readable"))
 
 
 def page_number(path_col: str = "path"):

@@ -64,17 +64,13 @@ def bars_from_lines(lines: DataFrame) -> DataFrame:
 
     Repeated landings of a file give identical lines, which the per-date
     ``max_by`` merges map-side; no separate de-duplication shuffle is needed.
+    Each field is a plain number of its own, so Spark combines them by hash.
     """
     kept = lines.filter(F.col("day").isNotNull() & nonempty(lines))
     return (
         kept.groupBy("ticker", "interval", "day")
-        .agg(F.max_by(F.struct(*BAR_FIELDS), F.col("line")).alias("b"))
-        .select(
-            "ticker",
-            "interval",
-            F.col("day").cast("timestamp_ntz").alias("datetime"),
-            *[F.col(f"b.{c}").alias(c) for c in BAR_FIELDS],
-        )
+        .agg(*[F.max_by(c, "line").alias(c) for c in BAR_FIELDS])
+        .select("ticker", "interval", F.col("day").cast("timestamp_ntz").alias("datetime"), *BAR_FIELDS)
     )
 
 
