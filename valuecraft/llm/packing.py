@@ -26,6 +26,8 @@ from valuecraft.llm.tables import stored
 from valuecraft.llm.units import UnitCache
 
 END_OF_DOCUMENT = 1
+TOKENS_AT_ONCE = 1 << 20
+COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "worker", "nth", "ids"]
 
 
 @lru_cache(maxsize=2)
@@ -69,19 +71,22 @@ def _cut(path: str, capacity: int, keep_ids: bool):
         encode = _tokenizer(path)
         worker, placed = TaskContext.get().partitionId(), dict.fromkeys([1 << b for b in range(capacity.bit_length())], 0)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        rows, waiting = [], 0
         for docs in batches:
-            rows = []
             for doc_id, ids in zip(docs["doc_id"], encode(docs["text"])):
                 ids += end
                 start, total = 0, len(ids) // 4
                 for length in piece_lengths(total, capacity):
                     part = ids[4 * start:4 * (start + length)]
                     rows.append((doc_id, start, length, zlib.crc32(part), total, worker, placed[length],
-                                 np.frombuffer(part, "<u4").astype(np.int32) if keep_ids else None))
+                                 np.frombuffer(part, "<i4") if keep_ids else None))
                     placed[length] += 1
                     start += length
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
-                                              "worker", "nth", "ids"])
+                    waiting += length
+                    if waiting >= TOKENS_AT_ONCE:  # so that few tokens wait in memory, however long the documents
+                        yield pd.DataFrame(rows, columns=COLUMNS)
+                        rows, waiting = [], 0
+        yield pd.DataFrame(rows, columns=COLUMNS)
     return cut
 
 
