@@ -25,7 +25,7 @@ import os
 import time
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_SETTINGS, Settings
@@ -84,17 +84,35 @@ class QuoteFeed:
             return self.spark.createDataFrame([], SCHEMAS[table])
         return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
-    def _write_quotes(self, quotes: DataFrame, sizes: dict[str, int]) -> Parts:
-        """Stores quotes under their dates, in as many files a date as ``sizes`` can fill."""
-        number = time.time_ns()
-        path = os.path.join(self.base, "quotes", f"segment={number}")
+    def _by_file(self, quotes: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """Brings the quotes of each future file together, as many files a date as ``sizes`` can fill.
+
+        Equal ids meet in one ``file``, so this is the only time that quotes are moved.
+        """
         files = self.spark.createDataFrame(
             [(date, max(1, n // self.rows_per_file)) for date, n in sizes.items()], "day string, files bigint")
-        (quotes.join(F.broadcast(files), F.col("date").cast("string") == F.col("day"))  # a row per calendar date
-         .repartition("date", F.pmod(F.xxhash64("quote_id"), "files"))
-         .select(*QUOTE_COLUMNS, "date").write.partitionBy("date").parquet(path))
-        stored = (self.spark.read.schema(QUOTES_SCHEMA).parquet(path).groupBy(F.col("date").cast("string"))
-                  .agg(F.count("*").alias("rows"), F.size(F.collect_set("_metadata.file_name")).alias("files")))
+        files = files.select(F.col("day").cast("date").alias("date"), "files")
+        return (quotes.join(F.broadcast(files), "date")  # a row per calendar date
+                .withColumn("file", F.pmod(F.xxhash64("quote_id"), "files")).drop("files").repartition("date", "file"))
+
+    def _unstored(self, quotes: DataFrame, parts: Parts, sizes: dict[str, int]) -> DataFrame:
+        """Each quote id once that ``parts`` lack, ready to be written."""
+        rows = quotes.withColumn("stored", F.lit(False))
+        if any(p["table"] == "quotes" and p["date"] in sizes for p in parts.values()):
+            known = self._quotes(parts, sizes).select("date", "quote_id", F.lit(True).alias("stored"))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        same_id = Window.partitionBy("date", "file", "quote_id").orderBy(F.col("stored").desc())
+        return (self._by_file(rows, sizes).withColumn("nth", F.row_number().over(same_id))
+                .filter((F.col("nth") == 1) & ~F.col("stored")))
+
+    def _write_quotes(self, quotes: DataFrame) -> Parts:
+        """Stores quotes that ``_by_file`` has brought together under their dates."""
+        number = time.time_ns()
+        path = os.path.join(self.base, "quotes", f"segment={number}")
+        quotes.select(*QUOTE_COLUMNS, "date").write.partitionBy("date").parquet(path)
+        stored = (self.spark.read.schema(QUOTES_SCHEMA).parquet(path).groupBy("date", "_metadata.file_name").count()
+                  .groupBy("date").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+                  .withColumn("date", F.col("date").cast("string")))
         parts = {f"quotes/{number}/{r['date']}": {
             "table": "quotes", "path": os.path.join(path, f"date={r['date']}"),
             "date": r["date"], "rows": r["rows"], "files": r["files"]} for r in stored.collect()}
@@ -129,14 +147,12 @@ class QuoteFeed:
             parts = state["tables"]
             quotes = batch.withColumn("date", quote_stats.trading_date(settings=self.settings))
             sizes = {r["day"]: r["count"] for r in
-                     quotes.groupBy(F.col("date").cast("string").alias("day")).count().collect()}
-            known = self._quotes(parts, sizes).select("date", "quote_id")
-            added = self._write_quotes(
-                quotes.dropDuplicates(["quote_id"]).join(known, ["date", "quote_id"], "left_anti"), sizes)
+                     quotes.groupBy("date").count().select(F.col("date").cast("string").alias("day"), "count").collect()}
+            added = self._write_quotes(self._unstored(quotes, parts, sizes))
             if added:
                 new = self._quotes(added)
-                added |= self._write_summary("latest", quote_stats.latest_quotes(new))
-                added |= self._write_summary("bars", quote_stats.daily_bars(new, self.settings))
+                bars = self._write_summary("bars", quote_stats.daily_bars(new, self.settings))
+                added |= bars | self._write_summary("latest", quote_stats.latest_quotes(self._summary("bars", bars)))
                 added |= self._write_summary("lows", quote_stats.record_lows(new))
             self._publish(parts, parts | added, state["notes"] | {"batch": batch_id})
             self.compact(self.fan_in)
@@ -162,7 +178,7 @@ class QuoteFeed:
                - max(1, sizes[date] // self.rows_per_file) >= at_least - 1}
         if due:
             merged = {key: p for date in due for key, p in small[date].items()}
-            added = self._write_quotes(self._quotes(merged), {date: sizes[date] for date in due})
+            added = self._write_quotes(self._by_file(self._quotes(merged), {date: sizes[date] for date in due}))
             parts = {key: p for key, p in parts.items() if key not in merged} | added
         for table, merge in MERGES.items():
             level = 0
