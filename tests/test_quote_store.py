@@ -78,6 +78,21 @@ def test_quotes_are_moved_once(spark, tmp_path, monkeypatch):
     assert _ids(feed) == list(range(22))
 
 
+def test_only_possible_lows_are_compared(spark, tmp_path, monkeypatch):
+    """Most quotes are above an earlier one that is stored beside them, and need no comparison with the rest."""
+    _land(spark, source := str(tmp_path / "in"), 0, range(300))
+    find, compared = quote_stats.record_lows, []
+
+    def noted(quotes):
+        compared.append(quotes.count())
+        return find(quotes)
+    monkeypatch.setattr(quote_stats, "record_lows", noted)
+    feed = QuoteFeed(spark, str(tmp_path / "out")).update(source)
+    assert compared[0] < 60
+    monkeypatch.undo()
+    assert sorted(feed.lows().collect()) == sorted(find(feed.quotes()).collect())
+
+
 @pytest.mark.parametrize("call", [2, 3])
 def test_stop_before_publishing_loses_nothing(spark, tmp_path, monkeypatch, call):
     source, base = str(tmp_path / "in"), str(tmp_path / "out")

@@ -4,7 +4,8 @@ One streaming query reads the arrivals. Every micro-batch writes its new quotes,
 what they say about each symbol, into folders of their own:
 
 - ``quotes``: each quote id once, under its trading date. A redelivered quote has the
-  same date, so a batch is compared only with stored quotes of the dates that it holds
+  same date, so a batch is compared only with stored quotes of the dates that it holds.
+  ``low`` marks those priced below every earlier one of their symbol in the file they came in
 - ``latest``: the latest valid quote and the number of valid quotes per symbol
 - ``bars``: one bar per symbol and trading date
 - ``lows``: the quotes priced below every earlier quote of their symbol
@@ -35,7 +36,7 @@ from valuecraft.sources.published import PublishedTables
 from valuecraft.sources.store import delete
 
 QUOTE_COLUMNS = LIVE_QUOTES_SCHEMA.fieldNames()
-QUOTES_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LIVE_QUOTES_SCHEMA) + ", date date"
+QUOTES_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LIVE_QUOTES_SCHEMA) + ", low boolean, date date"
 SCHEMAS = {
     "latest": "symbol string, quote_time timestamp, price double, quote_id bigint, quotes bigint",
     "bars": ("symbol string, date date, open double, high double, low double, close double, "
@@ -103,13 +104,14 @@ class QuoteFeed:
             rows = rows.unionByName(known, allowMissingColumns=True)
         same_id = Window.partitionBy("date", "file", "quote_id").orderBy(F.col("stored").desc())
         return (self._by_file(rows, sizes).withColumn("nth", F.row_number().over(same_id))
-                .filter((F.col("nth") == 1) & ~F.col("stored")))
+                .filter((F.col("nth") == 1) & ~F.col("stored"))
+                .withColumn("low", quote_stats.below_earlier("date", "file", "symbol")))
 
     def _write_quotes(self, quotes: DataFrame) -> Parts:
         """Stores quotes that ``_by_file`` has brought together under their dates."""
         number = time.time_ns()
         path = os.path.join(self.base, "quotes", f"segment={number}")
-        quotes.select(*QUOTE_COLUMNS, "date").write.partitionBy("date").parquet(path)
+        quotes.select(*QUOTE_COLUMNS, "low", "date").write.partitionBy("date").parquet(path)
         stored = (self.spark.read.schema(QUOTES_SCHEMA).parquet(path).groupBy("date", "_metadata.file_name").count()
                   .groupBy("date").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
                   .withColumn("date", F.col("date").cast("string")))
@@ -153,7 +155,7 @@ class QuoteFeed:
                 new = self._quotes(added)
                 bars = self._write_summary("bars", quote_stats.daily_bars(new, self.settings))
                 added |= bars | self._write_summary("latest", quote_stats.latest_quotes(self._summary("bars", bars)))
-                added |= self._write_summary("lows", quote_stats.record_lows(new))
+                added |= self._write_summary("lows", quote_stats.record_lows(new.filter("low")))
             self._publish(parts, parts | added, state["notes"] | {"batch": batch_id})
             self.compact(self.fan_in)
 
