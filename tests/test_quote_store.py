@@ -7,6 +7,7 @@ import contextlib
 import io
 import os
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,13 @@ def test_only_possible_lows_are_compared(spark, tmp_path, monkeypatch):
     assert sorted(feed.lows().collect()) == sorted(find(feed.quotes()).collect())
 
 
+def test_quotes_are_stored_in_the_smaller_format(spark, tmp_path):
+    _land(spark, source := str(tmp_path / "in"), 0, range(10))
+    QuoteFeed(spark, str(tmp_path / "out")).update(source)
+    stored = ds.dataset(str(tmp_path / "out" / "quotes"), format="parquet").get_fragments()
+    assert {f.metadata.row_group(0).column(0).compression for f in stored} == {"ZSTD"}
+
+
 @pytest.mark.parametrize("call", [2, 3])
 def test_stop_before_publishing_loses_nothing(spark, tmp_path, monkeypatch, call):
     source, base = str(tmp_path / "in"), str(tmp_path / "out")

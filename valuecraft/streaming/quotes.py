@@ -111,7 +111,7 @@ class QuoteFeed:
         """Stores quotes that ``_by_file`` has brought together under their dates."""
         number = time.time_ns()
         path = os.path.join(self.base, "quotes", f"segment={number}")
-        quotes.select(*QUOTE_COLUMNS, "low", "date").write.partitionBy("date").parquet(path)
+        quotes.select(*QUOTE_COLUMNS, "low", "date").write.partitionBy("date").parquet(path, compression="zstd")
         stored = (self.spark.read.schema(QUOTES_SCHEMA).parquet(path).groupBy("date", "_metadata.file_name").count()
                   .groupBy("date").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
                   .withColumn("date", F.col("date").cast("string")))
