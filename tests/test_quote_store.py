@@ -101,6 +101,23 @@ def test_quotes_are_stored_in_the_smaller_format(spark, tmp_path):
     assert {f.metadata.row_group(0).column(0).compression for f in stored} == {"ZSTD"}
 
 
+def test_late_quotes_leave_stored_ones_in_place(spark, tmp_path, monkeypatch):
+    """Of the stored quotes, only those that come again are moved."""
+    source, moved = str(tmp_path / "in"), []
+    _land(spark, source, 0, range(40))
+    feed = QuoteFeed(spark, str(tmp_path / "out")).update(source)
+    _land(spark, source, 1, range(38, 43))
+    by_file = QuoteFeed._by_file
+
+    def noted(self, quotes, sizes):
+        moved.append(quotes.count())
+        return by_file(self, quotes, sizes)
+    monkeypatch.setattr(QuoteFeed, "_by_file", noted)
+    feed.update(source)
+    assert moved == [7]  # five arrivals, and two that were stored before
+    assert _ids(feed) == list(range(43))
+
+
 @pytest.mark.parametrize("call", [2, 3])
 def test_stop_before_publishing_loses_nothing(spark, tmp_path, monkeypatch, call):
     source, base = str(tmp_path / "in"), str(tmp_path / "out")

@@ -48,6 +48,9 @@ SCHEMAS = {
 MERGES = {"latest": quote_stats.merge_latest, "bars": quote_stats.merge_bars, "lows": quote_stats.record_lows,
           "alerts": lambda rows: rows}
 
+# So many ids of late quotes are sent to every task, to look them up among the stored quotes.
+MOST_LATE_IDS = 1_000_000
+
 Parts = dict[str, dict]
 
 
@@ -96,11 +99,29 @@ class QuoteFeed:
         return (quotes.join(F.broadcast(files), "date")  # a row per calendar date
                 .withColumn("file", F.pmod(F.xxhash64("quote_id"), "files")).drop("files").repartition("date", "file"))
 
+    def _known(self, quotes: DataFrame, parts: Parts, sizes: dict[str, int]) -> DataFrame:
+        """Stored ids on the dates of ``quotes``, for a few late quotes only those that come again."""
+        stored: dict[str, int] = defaultdict(int)
+        for p in parts.values():
+            if p["table"] == "quotes" and p["date"] in sizes:
+                stored[p["date"]] += p["rows"]
+        late, ids = set(), 0
+        for date in sorted(stored, key=sizes.get):
+            ids += sizes[date]
+            if ids <= MOST_LATE_IDS and stored[date] > sizes[date]:
+                late.add(date)
+        known = self._quotes(parts, stored.keys() - late).select("date", "quote_id")
+        if late:
+            came = quotes.filter(F.col("date").cast("string").isin(*late)).select("date", "quote_id")
+            again = self._quotes(parts, late).join(F.broadcast(came), ["date", "quote_id"], "left_semi")
+            known = known.unionByName(again.select("date", "quote_id"))
+        return known
+
     def _unstored(self, quotes: DataFrame, parts: Parts, sizes: dict[str, int]) -> DataFrame:
         """Each quote id once that ``parts`` lack, ready to be written."""
         rows = quotes.withColumn("stored", F.lit(False))
         if any(p["table"] == "quotes" and p["date"] in sizes for p in parts.values()):
-            known = self._quotes(parts, sizes).select("date", "quote_id", F.lit(True).alias("stored"))
+            known = self._known(quotes, parts, sizes).withColumn("stored", F.lit(True))
             rows = rows.unionByName(known, allowMissingColumns=True)
         same_id = Window.partitionBy("date", "file", "quote_id").orderBy(F.col("stored").desc())
         return (self._by_file(rows, sizes).withColumn("nth", F.row_number().over(same_id))
